@@ -60,16 +60,23 @@ def revenue_by_period(achats: DataFrame, grain: str) -> DataFrame:
                       F.col("_ca").cast("double").alias("chiffre_affaires"))
 
 
-def revenue_by_period_country(achats: DataFrame, clients: DataFrame, grain: str) -> DataFrame:
-    """Revenue per period of ``grain`` and customer country; purchases with no
-    known country drop out."""
+def revenue_by_period_country_exact(achats: DataFrame, clients: DataFrame,
+                                    grain: str) -> DataFrame:
+    """Exact decimal revenue ``_ca`` per period start ``_start`` and country;
+    purchases with no known country drop out."""
     start = period_start(F.col("date_achat"), grain)
     per_customer = (achats.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
                     .groupBy(start.alias("_start"), "id_client")
                     .agg(F.sum("montant").alias("_ca")))
     joined = per_customer.join(clients.select("id_client", "pays"), "id_client", "inner")
-    agg = (joined.where(F.col("pays").isNotNull())
-           .groupBy("_start", "pays").agg(F.coalesce(F.sum("_ca"), _zero()).alias("_ca")))
+    return (joined.where(F.col("pays").isNotNull())
+            .groupBy("_start", "pays").agg(F.coalesce(F.sum("_ca"), _zero()).alias("_ca")))
+
+
+def revenue_by_period_country(achats: DataFrame, clients: DataFrame, grain: str) -> DataFrame:
+    """Revenue per period of ``grain`` and customer country; purchases with no
+    known country drop out."""
+    agg = revenue_by_period_country_exact(achats, clients, grain)
     return agg.select(period_label(F.col("_start"), grain).alias(REVENUE_PERIOD_COLUMN[grain]),
                       "pays", F.col("_ca").cast("double").alias("chiffre_affaires"))
 
@@ -103,20 +110,22 @@ def revenue_reconciliation(base: DataFrame) -> DataFrame:
     """Per grain: total of the period table, total of the period-by-country
     table, revenue without a country and the gap, all from exact sums.
 
-    The three kinds of totals are stacked as tagged rows and summed per grain
-    in one aggregation, so no join of single-row results is needed.
+    The day-by-country aggregate is expanded once to every grain, rolled up to
+    (grain, period, country) and then to (grain, period); the totals are the
+    sums of those tables, so a faulty roll-up shows as a non-zero gap.
     """
-    parts = []
-    for grain in GRAINS:
-        for kind, by_country in (("periodes", False), ("pays", True)):
-            parts.append(rollup_exact(base, grain, by_country).select(
-                F.lit(grain).alias("grain"), F.lit(kind).alias("_kind"), "_ca"))
-    parts.append(base.where(F.col("pays").isNull()).select(
-        F.explode(F.array(*[F.lit(g) for g in GRAINS])).alias("grain"),
-        F.lit("sans_pays").alias("_kind"), F.col("chiffre_affaires").alias("_ca")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+    expanded = base.select(
+        F.explode(F.array(*[F.struct(F.lit(g).alias("grain"),
+                                     period_start(F.col("jour"), g).alias("_start"))
+                            for g in GRAINS])).alias("_p"),
+        "pays", "chiffre_affaires")
+    by_country = (expanded.groupBy(F.col("_p.grain").alias("grain"),
+                                   F.col("_p._start").alias("_start"), "pays")
+                  .agg(F.sum("chiffre_affaires").alias("_ca")))
+    by_period = by_country.groupBy("grain", "_start").agg(F.sum("_ca").alias("_ca"))
+    stacked = by_country.select(
+        "grain", F.when(F.col("pays").isNull(), "sans_pays").otherwise("pays").alias("_kind"),
+        "_ca").unionByName(by_period.select("grain", F.lit("periodes").alias("_kind"), "_ca"))
     sums = stacked.groupBy("grain").agg(*[
         F.coalesce(F.sum(F.when(F.col("_kind") == k, F.col("_ca"))), _zero()).alias(k)
         for k in ("periodes", "pays", "sans_pays")])
