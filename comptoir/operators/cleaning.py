@@ -47,21 +47,60 @@ def first_in_file_order(df: DataFrame, key: str, order: tuple[str, ...] = LINE_K
 
 # --- purchases ---------------------------------------------------------------
 
-def parse_purchase_fields(lines: DataFrame) -> DataFrame:
-    """Token handling and parsing of one purchase line per row, text kept.
+def by_line(lines: DataFrame) -> DataFrame:
+    """Hash-partition landed lines on (src_file, src_line) before parsing.
 
-    Adds ``*_txt`` columns holding each field's text after token handling and
-    replaces the fields with their parsed values.
+    Removing lines landed twice needs this shuffle anyway; doing it first
+    lets the per-field parsing run in parallel after it even when the input
+    arrives in few large splits, and the de-duplication then reuses the
+    partitioning instead of shuffling again.
     """
-    t = null_missing_tokens(lines, PURCHASE_FIELDS)
-    t = t.withColumns({f"{c}_txt": F.col(c) for c in PURCHASE_FIELDS})
-    return t.withColumns({
-        "id_achat": parse_integral_id(F.col("id_achat_txt")),
-        "id_client": parse_integral_id(F.col("id_client_txt")),
-        "date_achat": parse_date_lenient(F.col("date_achat_txt")),
-        "montant": parse_amount(F.col("montant_txt")),
-        "produit": F.col("produit_txt"),
-    })
+    return lines.repartition(*LINE_KEY)
+
+
+def purchase_line_table(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct landed purchase line: the text of each field after
+    token handling (``*_txt``), the parsed fields, and ``reason``, the first
+    problem found, if any (blank, no_id, bad_client_id, bad_date or
+    bad_amount).
+
+    Silver purchases, the quarantine list and the unreadable-date list are
+    all filters of this table, so a job that writes the three parses the raw
+    text once.  A query that needs a few columns reads only those: unused
+    columns are pruned before the shuffle.
+    """
+    t = null_missing_tokens(by_line(lines), PURCHASE_FIELDS)
+    parsed = t.select(
+        *LINE_KEY, *keep,
+        *[F.col(c).alias(f"{c}_txt") for c in PURCHASE_FIELDS],
+        parse_integral_id(F.col("id_achat")).alias("id_achat"),
+        parse_integral_id(F.col("id_client")).alias("id_client"),
+        parse_date_lenient(F.col("date_achat")).alias("date_achat"),
+        parse_amount(F.col("montant")).alias("montant"),
+        F.col("produit"))
+    reason = (
+        F.when(all_null([f"{c}_txt" for c in PURCHASE_FIELDS]), "blank")
+        .when(F.col("id_achat").isNull(), "no_id")
+        .when(F.col("id_client_txt").isNotNull() & F.col("id_client").isNull(), "bad_client_id")
+        .when(is_unreadable_date(F.col("date_achat_txt")), "bad_date")
+        .when(F.col("montant_txt").isNotNull() & ~is_decimal_text(F.col("montant_txt")),
+              "bad_amount"))
+    return parsed.withColumn("reason", reason).dropDuplicates(list(LINE_KEY))
+
+
+def silver_from_line_table(table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return table.where(F.col("id_achat").isNotNull()).select(*SILVER_ACHATS_COLUMNS, *keep)
+
+
+def quarantine_from_line_table(table: DataFrame) -> DataFrame:
+    return table.where(F.col("reason").isNotNull()).select(
+        *LINE_KEY, "reason", (~F.col("reason").isin("blank", "no_id")).alias("kept"))
+
+
+def date_rejects_from_line_table(table: DataFrame) -> DataFrame:
+    return table.where(F.col("id_achat").isNotNull()
+                       & is_unreadable_date(F.col("date_achat_txt"))).select(
+        *LINE_KEY, F.col("date_achat_txt").alias("date_text"))
 
 
 def silver_achats(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -69,7 +108,7 @@ def silver_achats(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names extra line columns to carry along, such as ``landed_at``.
     """
-    t = null_missing_tokens(lines, PURCHASE_FIELDS)
+    t = null_missing_tokens(by_line(lines), PURCHASE_FIELDS)
     parsed = t.select(
         *LINE_KEY,
         parse_integral_id(F.col("id_achat")).alias("id_achat"),
@@ -89,26 +128,12 @@ def purchase_quarantine(lines: DataFrame) -> DataFrame:
     ``reason`` is the first of blank, no_id, bad_client_id, bad_date and
     bad_amount; ``kept`` tells whether the line still reaches silver.
     """
-    p = parse_purchase_fields(lines)
-    reason = (
-        F.when(all_null([f"{c}_txt" for c in PURCHASE_FIELDS]), "blank")
-        .when(F.col("id_achat").isNull(), "no_id")
-        .when(F.col("id_client_txt").isNotNull() & F.col("id_client").isNull(), "bad_client_id")
-        .when(is_unreadable_date(F.col("date_achat_txt")), "bad_date")
-        .when(F.col("montant_txt").isNotNull() & ~is_decimal_text(F.col("montant_txt")),
-              "bad_amount")
-    )
-    flagged = p.select(*LINE_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
-    return (flagged.dropDuplicates(list(LINE_KEY))
-            .withColumn("kept", ~F.col("reason").isin("blank", "no_id")))
+    return quarantine_from_line_table(purchase_line_table(lines))
 
 
 def unreadable_purchase_dates(lines: DataFrame) -> DataFrame:
     """Kept purchase lines whose date text is present but unreadable."""
-    p = parse_purchase_fields(lines)
-    bad = p.where(F.col("id_achat").isNotNull() & is_unreadable_date(F.col("date_achat_txt")))
-    return bad.select(*LINE_KEY, F.col("date_achat_txt").alias("date_text")).dropDuplicates(
-        list(LINE_KEY))
+    return date_rejects_from_line_table(purchase_line_table(lines))
 
 
 # --- customers ---------------------------------------------------------------
@@ -142,16 +167,29 @@ def silver_clients(lines: DataFrame) -> DataFrame:
     return finish_clients(winners)
 
 
-def client_quarantine(lines: DataFrame) -> DataFrame:
-    """Every distinct customer line that silver drops, with the reason."""
-    t = null_missing_tokens(lines.select(*LINE_KEY, *CLIENT_FIELDS), CLIENT_FIELDS)
-    t = t.withColumn("blank", all_null(CLIENT_FIELDS)).withColumn(
-        "id_client", parse_integral_id(F.col("id_client"))).dropDuplicates(list(LINE_KEY))
-    candidates = t.where(F.col("id_client").isNotNull() & F.col("email").isNotNull()).drop("blank")
-    by_id, by_email = _first_by_id_then_email(candidates)
+def client_line_table(lines: DataFrame) -> DataFrame:
+    """One row per distinct landed customer line after token handling, with
+    the parsed id and a ``blank`` flag."""
+    t = null_missing_tokens(by_line(lines.select(*LINE_KEY, *CLIENT_FIELDS)), CLIENT_FIELDS)
+    return (t.withColumn("blank", all_null(CLIENT_FIELDS))
+            .withColumn("id_client", parse_integral_id(F.col("id_client")))
+            .dropDuplicates(list(LINE_KEY)))
+
+
+def client_passes(line_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first-wins passes over a customer line table: winners by id, then
+    the final winners by e-mail among them."""
+    candidates = line_table.where(
+        F.col("id_client").isNotNull() & F.col("email").isNotNull()).drop("blank")
+    return _first_by_id_then_email(candidates)
+
+
+def quarantine_from_client_passes(line_table: DataFrame, by_id: DataFrame,
+                                  by_email: DataFrame) -> DataFrame:
+    """Lines of ``line_table`` that did not survive the passes, with why."""
     survived_id = by_id.select(*LINE_KEY, F.lit(True).alias("_by_id"))
     survived_email = by_email.select(*LINE_KEY, F.lit(True).alias("_by_email"))
-    joined = (t.join(survived_id, list(LINE_KEY), "left")
+    joined = (line_table.join(survived_id, list(LINE_KEY), "left")
               .join(survived_email, list(LINE_KEY), "left"))
     reason: Column = (
         F.when(F.col("blank"), "blank")
@@ -164,6 +202,13 @@ def client_quarantine(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def client_quarantine(lines: DataFrame) -> DataFrame:
+    """Every distinct customer line that silver drops, with the reason."""
+    table = client_line_table(lines)
+    by_id, by_email = client_passes(table)
+    return quarantine_from_client_passes(table, by_id, by_email)
+
+
 # --- reference SQL -------------------------------------------------------------
 
 PURCHASE_LINES_SQL = f"""

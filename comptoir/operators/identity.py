@@ -5,7 +5,7 @@ components are found by min-label propagation.  Each round sends the
 smallest label of every address to its ids and keeps each id's smallest
 label.  Both steps are grouped ``min`` aggregates, so an address shared by a
 third of all ids is reduced map-side and no pairs of ids are ever emitted.
-Labels are checkpointed every round to the shared checkpoint folder, which
+Labels are written every round to the shared checkpoint folder, which
 keeps the plan small and lets a lost executor recompute only one round.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.session import shared_dir
+from comptoir.session import materialize
 
 
 def email_key(c):
@@ -29,18 +29,18 @@ def connected_components(edges: DataFrame, node: str, link: str,
     ``edges`` holds distinct (``node``, ``link``) pairs.  Returns one row per
     node with columns ``node`` and ``groupe``.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select(node).distinct().withColumn("groupe", F.col(node)).checkpoint()
+    edges = materialize(edges, "components-edges")
+    labels = materialize(edges.select(node).distinct().withColumn("groupe", F.col(node)),
+                         "components-labels")
     for _ in range(max_rounds):
         per_link = (edges.join(labels, node, "inner")
                     .groupBy(link).agg(F.min("groupe").alias("_g")))
         offered = (edges.join(per_link, link, "inner")
                    .groupBy(node).agg(F.min("_g").alias("_g")))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least("groupe", F.coalesce("_g", "groupe")).alias("groupe"))
-                   .checkpoint())
+        updated = materialize(
+            labels.join(offered, node, "left")
+            .select(node, F.least("groupe", F.coalesce("_g", "groupe")).alias("groupe")),
+            "components-labels")
         moved = (updated.alias("n").join(labels.alias("o"), node)
                  .where(F.col("n.groupe") != F.col("o.groupe")).limit(1).count())
         labels = updated

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.text import product_key
+from comptoir.session import materialize
 from comptoir.operators.cleaning import (CLIENT_CANDIDATES_SQL, LINE_KEY, SILVER_ACHATS_SQL,
                                          SILVER_CLIENTS_SQL)
 
@@ -73,8 +74,12 @@ def amount_outliers(achats: DataFrame) -> DataFrame:
     sorted in one task.  The per-product quartile table is joined back on the
     product key; adaptive execution broadcasts it when it is small.
     """
-    keyed = (achats.where(F.col("montant").isNotNull() & F.col("produit").isNotNull())
-             .select(*LINE_KEY, product_key(F.col("produit")).alias("produit_cle"), "montant"))
+    # The keyed rows feed both sides of the join; writing them once runs the
+    # cleaning and the Python normalisation once instead of twice.
+    keyed = materialize(
+        achats.where(F.col("montant").isNotNull() & F.col("produit").isNotNull())
+        .select(*LINE_KEY, product_key(F.col("produit")).alias("produit_cle"), "montant"),
+        "amount-outliers-keyed")
     quartiles = keyed.groupBy("produit_cle").agg(
         F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY montant)").alias("q1"),
         F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY montant)").alias("q3"))

@@ -8,6 +8,7 @@ which a strict gold build refuses to run over.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +19,33 @@ from comptoir.plans.warehouse import Warehouse
 def build_silver(spark: SparkSession, wh: Warehouse, purchase_lines: DataFrame,
                  client_lines: DataFrame) -> DataFrame:
     """Clean both line tables into ``wh``'s silver layer; returns the row
-    count of each table written."""
+    count of each table written.
+
+    The parsed line tables and the first-wins passes feed several outputs,
+    so they are persisted for the duration of the job (memory, then local
+    disk); a lost executor's share is recomputed from the lineage.
+    """
+    purchases = cleaning.purchase_line_table(purchase_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    clients = cleaning.client_line_table(client_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    by_id, by_email = cleaning.client_passes(clients)
+    by_id = by_id.persist(StorageLevel.MEMORY_AND_DISK)
+    by_email = by_email.persist(StorageLevel.MEMORY_AND_DISK)
     outputs = {
-        "achats": cleaning.silver_achats(purchase_lines),
-        "clients": cleaning.silver_clients(client_lines),
-        "quarantine_achats": cleaning.purchase_quarantine(purchase_lines),
-        "quarantine_clients": cleaning.client_quarantine(client_lines),
-        "date_rejects": cleaning.unreadable_purchase_dates(purchase_lines),
+        "achats": cleaning.silver_from_line_table(purchases),
+        "clients": cleaning.finish_clients(by_email),
+        "quarantine_achats": cleaning.quarantine_from_line_table(purchases),
+        "quarantine_clients": cleaning.quarantine_from_client_passes(clients, by_id, by_email),
+        "date_rejects": cleaning.date_rejects_from_line_table(purchases),
     }
-    counts = []
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(wh.silver(name))
-        counts.append(spark.read.parquet(wh.silver(name)).select(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("nb_lignes")))
+    try:
+        for name, df in outputs.items():
+            df.write.mode("overwrite").parquet(wh.silver(name))
+    finally:
+        for df in (purchases, clients, by_id, by_email):
+            df.unpersist()
+    counts = [spark.read.parquet(wh.silver(name)).select(
+        F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("nb_lignes"))
+        for name in outputs]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
