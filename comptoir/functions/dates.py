@@ -67,3 +67,12 @@ def period_of(d: Column, grain: str) -> Column:
 def month_index(d: Column) -> Column:
     """Months since year 0 of date ``d``: consecutive months differ by 1."""
     return F.year(d) * 12 + F.month(d) - 1
+
+
+def parse_date_strict(c: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """The date of text in form ``fmt``; unreadable text fails the query.
+
+    With ANSI mode on (the default), ``to_timestamp`` raises on text it
+    cannot read, so a job using this stops instead of producing nulls.
+    """
+    return F.to_date(F.to_timestamp(c, fmt))

@@ -132,20 +132,23 @@ def monthly_revenue_trend(month_country_exact: DataFrame) -> DataFrame:
 
 
 def approx_buyers_by_month_country(achats: DataFrame, clients: DataFrame,
-                                   rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct buying customers per (month, country), HyperLogLog++.
-
-    Purchases are first reduced to distinct (month, customer) pairs, which
-    takes the heavy customer down to one row per month before the join; the
-    sketch is then merged map-side per group.  ``rsd`` 0.005 keeps estimates
-    well inside 3% of the exact count.
+                                   rsd: float | None = None) -> DataFrame:
+    """Distinct buying customers per (month, country), for dashboards.
+
+    Purchases are first reduced to distinct (month, customer) pairs, map-side
+    and then by one shuffle; this takes the heavy customer down to one row
+    per month before the join to customers, which the country needs anyway.
+    Once pairs are distinct, counting them per group is exact and cheaper
+    than merging sketches, so that is the default.  With ``rsd`` the count
+    is a HyperLogLog++ estimate of that relative standard deviation instead.
     """
     pairs = (achats.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
              .select(F.trunc("date_achat", "month").alias("_start"), "id_client").distinct())
     joined = pairs.join(clients.select("id_client", "pays"), "id_client", "inner").where(
         F.col("pays").isNotNull())
-    agg = joined.groupBy("_start", "pays").agg(
-        F.approx_count_distinct("id_client", rsd).alias("_n"))
+    count = (F.count(F.lit(1)) if rsd is None
+             else F.approx_count_distinct("id_client", rsd))
+    agg = joined.groupBy("_start", "pays").agg(count.alias("_n"))
     return agg.select(period_label(F.col("_start"), "month").alias("mois"), "pays",
                       F.col("_n").cast("double").alias("nb_acheteurs"))
 

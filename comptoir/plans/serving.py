@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.operators.ordering import served_order
 from comptoir.plans.publish import COLLECTION_FIELDS, read_collection, read_metadata
 from comptoir.plans.warehouse import Warehouse
 
@@ -15,20 +16,25 @@ SERVED_GRAINS = {"year": "ca_by_year_country", "month": "ca_by_month_country",
                  "day": "ca_by_day_country"}
 
 
-def served_scan(spark: SparkSession, wh: Warehouse, collection: str) -> DataFrame:
-    """All documents of one collection: no paging, filter or order."""
+def served_scan(spark: SparkSession, wh: Warehouse, collection: str,
+                ordered: bool = False) -> DataFrame:
+    """All documents of one collection: no paging or filter; in listing
+    order when ``ordered``."""
     if collection not in COLLECTION_FIELDS:
         raise ValueError(f"unknown collection {collection!r}")
-    return read_collection(spark, wh, collection)
+    docs = read_collection(spark, wh, collection)
+    return served_order(docs) if ordered else docs
 
 
-def served_ca_by_grain(spark: SparkSession, wh: Warehouse, grain: str) -> DataFrame:
+def served_ca_by_grain(spark: SparkSession, wh: Warehouse, grain: str,
+                       ordered: bool = False) -> DataFrame:
     """Country revenue documents at ``grain`` (year, month or day)."""
     if grain not in SERVED_GRAINS:
         raise ValueError(f"grain must be one of {sorted(SERVED_GRAINS)}, not {grain!r}")
     collection = SERVED_GRAINS[grain]
     fields = [n for n, _ in COLLECTION_FIELDS[collection]]
-    return read_collection(spark, wh, collection).select(*fields, "last_updated")
+    docs = read_collection(spark, wh, collection).select(*fields, "last_updated")
+    return served_order(docs) if ordered else docs
 
 
 def ca_for_country(spark: SparkSession, wh: Warehouse, pays: str) -> DataFrame:

@@ -24,6 +24,17 @@ def test_approx_buyers_within_three_percent(spark, request, folder):
         assert abs(got[key] - n) <= 0.03 * n, (key, got[key], n)
 
 
+def test_approx_buyers_sketch_within_three_percent(spark, sf001):
+    from comptoir.plans.silver import load_silver_achats, load_silver_clients
+    exact = {(m, p): n for m, p, n in duck(sf001).execute(
+        insights.APPROX_BUYERS_EXACT_SQL).fetchall()}
+    est = insights.approx_buyers_by_month_country(load_silver_achats(spark, sf001),
+                                                  load_silver_clients(spark, sf001), 0.01)
+    for r in est.collect():
+        n = exact[(r.mois, r.pays)]
+        assert abs(r.nb_acheteurs - n) <= 0.03 * n
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_approx_percentiles_within_two_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -1,0 +1,54 @@
+"""Sample-data generation, strict date parsing and presentation orders."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from comptoir.functions.dates import parse_date_strict
+from comptoir.operators import cleaning, ordering
+from comptoir.sources import synthetic
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    a = synthetic.generate_clients(spark, 500, date(2025, 6, 30), seed=7, num_partitions=1)
+    b = synthetic.generate_clients(spark, 500, date(2025, 6, 30), seed=7, num_partitions=9)
+    assert sorted(a.collect()) == sorted(b.collect())
+    pa = synthetic.generate_achats(a, 4, datetime(2025, 6, 30, 12, 0), seed=7)
+    pb = synthetic.generate_achats(b.repartition(5), 4, datetime(2025, 6, 30, 12, 0), seed=7)
+    assert sorted(pa.collect()) == sorted(pb.collect())
+
+
+def test_generated_rows_have_the_sample_shape(spark):
+    clients = synthetic.generate_clients(spark, 300, date(2025, 6, 30))
+    achats = synthetic.generate_achats(clients, 5, datetime(2025, 6, 30, 12, 0))
+    per_client = achats.groupBy("id_client").count().agg(F.min("count"), F.max("count")).first()
+    assert 1 <= per_client[0] and per_client[1] <= 10
+    assert achats.select("id_achat").distinct().count() == achats.count()
+    stats = cleaning.silver_achats(achats.withColumn("src_file", F.lit("s.csv"))
+                                   .withColumn("src_line", F.monotonically_increasing_id()))
+    row = stats.agg(F.min("montant"), F.max("montant"), F.min("date_achat"),
+                    F.count(F.when(F.col("date_achat").isNull(), 1))).first()
+    assert float(row[0]) >= 10 and float(row[1]) <= 500 and row[3] == 0
+    assert str(row[2]) >= "2024-06-30"
+    assert set(r.pays for r in clients.select("pays").distinct().collect()) <= set(
+        synthetic.COUNTRIES)
+
+
+def test_strict_dates_fail_on_bad_text(spark):
+    good = spark.createDataFrame([("2024-01-07 12:00:00",)], "d string")
+    assert str(good.select(parse_date_strict(F.col("d"))).first()[0]) == "2024-01-07"
+    bad = spark.createDataFrame([("bad",)], "d string")
+    with pytest.raises(PySparkException):
+        bad.select(parse_date_strict(F.col("d"))).collect()
+
+
+def test_served_order_is_a_league_table(spark):
+    df = spark.createDataFrame([("2024-02", "B", 5.0), ("2024-01", "A", 1.0),
+                                ("2024-01", "C", 3.0), ("2024-01", "B", 3.0)],
+                               "mois string, pays string, chiffre_affaires double")
+    got = [(r.mois, r.pays) for r in ordering.served_order(df).collect()]
+    assert got == [("2024-01", "B"), ("2024-01", "C"), ("2024-01", "A"), ("2024-02", "B")]
