@@ -36,6 +36,12 @@ from comptoir.operators import cleaning
 from comptoir.plans.warehouse import read_parquet_or_none
 from comptoir.sources.tables import CLIENT_FIELDS
 
+# Customer-day history is partitioned into this many buckets of customer id,
+# so moving a few customers reads only their buckets (dynamic partition
+# pruning on the bucket column), not the whole history.  Raise it with the
+# data: each bucket of one batch is one file.
+HISTORY_BUCKETS = 16
+
 LEDGER_SCHEMA = StructType([StructField("batch_seq", IntegerType()),
                             StructField("batch_key", StringType())])
 
@@ -60,6 +66,10 @@ class BatchLedger:
         row.drop("batch_seq").write.mode("overwrite").parquet(f"{self.path}/batch_seq={seq}")
 
 
+def _bucket(id_client):
+    return F.pmod(F.xxhash64(id_client), F.lit(HISTORY_BUCKETS)).cast("int")
+
+
 def _committed(df: DataFrame | None, last: int) -> DataFrame | None:
     return None if df is None else df.where(F.col("batch_seq") <= last)
 
@@ -167,11 +177,12 @@ class IncrementalDailyCountryRevenue:
         b = before.select("id_client", F.col("pays").alias("_before"))
         a = after.select("id_client", F.col("pays").alias("_after"))
         moved = (b.join(a, "id_client", "full")
-                 .where(~F.col("_before").eqNullSafe(F.col("_after"))).select("id_client"))
+                 .where(~F.col("_before").eqNullSafe(F.col("_after")))
+                 .select("id_client", _bucket(F.col("id_client")).alias("bucket")))
 
         parts = [self._contribution(new_days, after, 1)]
         if history is not None:
-            moved_history = history.join(moved, "id_client", "left_semi")
+            moved_history = history.join(moved, ["bucket", "id_client"], "left_semi")
             parts.append(self._contribution(moved_history, before, -1))
             parts.append(self._contribution(moved_history, after, 1))
         previous = read_parquet_or_none(self.spark, f"{self.root}/result/v={seq - 1}")
@@ -199,7 +210,9 @@ class IncrementalDailyCountryRevenue:
                 .groupBy("date_achat", "id_client")
                 .agg(F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_ca"),
                      F.count(F.lit(1)).alias("_n")))
-        days.write.mode("overwrite").parquet(f"{self.root}/days/batch_seq={seq}")
+        (days.withColumn("bucket", _bucket(F.col("id_client")))
+         .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.root}/days/batch_seq={seq}"))
         return days
 
     @staticmethod
