@@ -23,12 +23,12 @@ def parse_date_lenient(c: Column) -> Column:
     """The date of text in form ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``.
 
     The time of day is dropped.  Any other form, or an impossible date or
-    time such as ``2023-02-29``, gives null.
+    time such as ``2023-02-29`` or ``24:00:00``, gives null.  The patterns
+    fix the form; Spark's own date and zone-free timestamp casts, which are
+    faster than pattern-driven parsing, then check the calendar.
     """
-    return (F.when(c.rlike(DATE_TIME_PATTERN),
-                   F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))))
-            .when(c.rlike(DATE_PATTERN),
-                  F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))))
+    return (F.when(c.rlike(DATE_TIME_PATTERN), F.to_date(c.try_cast("timestamp_ntz")))
+            .when(c.rlike(DATE_PATTERN), c.try_cast("date")))
 
 
 def is_unreadable_date(c: Column) -> Column:

@@ -43,6 +43,10 @@ def product_key(c: Column) -> Column:
     """Product grouping key: trimmed, Unicode NFC-normalised, lower-cased.
 
     Spark has no Unicode normalisation function, so NFC runs in an
-    Arrow-batched pandas UDF; trimming and lower-casing stay on the JVM.
+    Arrow-batched pandas UDF.  Plain ASCII text is already in NFC, so only
+    other text is handed to Python (the rest goes over as nulls); trimming
+    and lower-casing stay on the JVM.
     """
-    return F.lower(_nfc(F.trim(c)))
+    t = F.trim(c)
+    ascii_only = t.rlike("^[\\x00-\\x7F]*$")
+    return F.lower(F.coalesce(_nfc(F.when(~ascii_only, t)), t))
