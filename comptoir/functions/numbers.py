@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # A decimal number whose value is a whole number, such as 12, 012 or 12.00.
 INTEGRAL_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
+# Plain digits with an optional sign, the common case.
+DIGITS_PATTERN = r"^[+-]?[0-9]+$"
 ZERO_FRACTION_PATTERN = r"^[+-]?[.]0+$"
 
 
@@ -25,7 +27,10 @@ def parse_integral_id(c: Column) -> Column:
     """
     t = F.trim(c)
     whole = F.regexp_extract(t, r"^[+-]?[0-9]+", 0)
-    return (F.when(t.rlike(INTEGRAL_PATTERN), whole.try_cast("bigint"))
+    # Plain digits take one pattern test and a cast; only other text goes on
+    # to the fraction forms.
+    return (F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint"))
+            .when(t.rlike(INTEGRAL_PATTERN), whole.try_cast("bigint"))
             .when(t.rlike(ZERO_FRACTION_PATTERN), F.lit(0).cast("bigint")))
 
 
