@@ -209,7 +209,7 @@ def client_quarantine(lines: DataFrame) -> DataFrame:
     return quarantine_from_client_passes(table, by_id, by_email)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected-result SQL -------------------------------------------------------------
 
 PURCHASE_LINES_SQL = f"""
 SELECT DISTINCT src_file, src_line, landed_at,

@@ -26,7 +26,7 @@ def clients_by_year_country(clients: DataFrame) -> DataFrame:
             .agg(F.count_distinct("id_client").alias("nb_clients")))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected-result SQL -------------------------------------------------------------
 
 def clients_by_period_sql(grain: str) -> str:
     return f"""

@@ -28,7 +28,7 @@ def growth_rate(df: DataFrame, value: str, order_by: list[str],
                          F.try_divide(F.col(value).cast("double"), previous) - F.lit(1.0))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected-result SQL -------------------------------------------------------------
 
 def _growth_sql(inner: str, value: str, order: str, partition: str = "") -> str:
     over = (f"PARTITION BY {partition} " if partition else "") + f"ORDER BY {order}"

@@ -184,7 +184,7 @@ def approx_heavy_buyers(achats: DataFrame, threshold: float = 0.01) -> DataFrame
     return per_id.select("id_client", share.alias("part")).where(F.col("part") >= threshold)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected-result SQL -------------------------------------------------------------
 
 CUSTOMER_SPEND_SUMMARY_SQL = f"""
 SELECT sc.id_client, sc.pays, COUNT(sa.id_client) AS nb_achats,

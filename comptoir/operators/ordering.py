@@ -1,7 +1,7 @@
 """Presentation orders of the gold tables.
 
 Stored and served tables have no row order; a reader that wants the
-project's listing order applies one of these last.
+listing order of the served tables applies one of these last.
 """
 
 from __future__ import annotations

@@ -92,7 +92,7 @@ def amount_outliers(achats: DataFrame) -> DataFrame:
                     F.col("q3").cast("decimal(18,2)").alias("q3")))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected-result SQL -------------------------------------------------------------
 
 ORPHAN_PURCHASES_SQL = f"""
 SELECT src_file, src_line, id_achat, id_client, date_achat, montant

@@ -137,7 +137,7 @@ def revenue_reconciliation(base: DataFrame) -> DataFrame:
         (F.col("periodes") - F.col("pays") - F.col("sans_pays")).cast("double").alias("ecart"))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected-result SQL -------------------------------------------------------------
 
 SILVER_CTE_SQL = f"""WITH sa AS ({SILVER_ACHATS_SQL}),
 sc AS ({SILVER_CLIENTS_SQL}),

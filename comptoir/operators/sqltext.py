@@ -1,6 +1,6 @@
 """SQL fragments, written for DuckDB, that restate the cleaning rules.
 
-The reference queries kept beside each operator are built from these; the
+The expected-result queries kept beside each operator are built from these; the
 tests run them over the same tables and compare the results with Spark's.
 """
 

@@ -112,7 +112,7 @@ def export_silver_achats(spark: SparkSession, wh: Warehouse) -> None:
         PURCHASE_FIELDS)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- expected-result SQL -------------------------------------------------------------
 
 SAVED_TABLE_SQL = {
     "clients_by_year_country": CLIENTS_BY_YEAR_COUNTRY_SQL,

@@ -1,4 +1,4 @@
-"""Each KPI query against its reference SQL, on clean-ish and odd tables."""
+"""Each KPI query against its expected-result SQL, on clean-ish and odd tables."""
 
 from __future__ import annotations
 
@@ -43,6 +43,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_expected_result_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(query(spark, data_dir), sql, data_dir)

@@ -27,7 +27,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_layer_job_matches_reference_sql(spark, sf001, query, sql):
+def test_layer_job_matches_expected_result_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001)
 
 
