@@ -3,8 +3,8 @@
 All revenue tables are rolled up from one exact day-by-country aggregate,
 which is written once next to gold and read back, so the eight revenue
 tables and their growth tables do not each re-read and re-join the
-purchases.  The seven served tables are saved, each replacing its previous
-version; the other twelve are built on request.
+purchases.  The seven served tables are saved, each as a new version of its table; the
+other twelve are built on request.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.dates import GRAINS, REVENUE_PERIOD_COLUMN
 from comptoir.operators import customers, growth, revenue
-from comptoir.plans.warehouse import Warehouse
+from comptoir.plans.silver_job import read_silver
+from comptoir.plans.warehouse import Warehouse, read_latest, write_version
 
 SAVED_TABLES = (
     "clients_by_year_country", "ca_by_year_country", "ca_by_month_country", "ca_by_day_country",
@@ -57,16 +58,15 @@ def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True) -> DataF
     could not read.  It always stops when period totals and country totals
     do not reconcile.
     """
-    achats = spark.read.parquet(wh.silver("achats"))
-    clients = spark.read.parquet(wh.silver("clients"))
+    achats = read_silver(spark, wh, "achats")
+    clients = read_silver(spark, wh, "clients")
     if strict:
-        rejects = spark.read.parquet(wh.silver("date_rejects"))
+        rejects = read_silver(spark, wh, "date_rejects")
         if rejects.limit(1).count() > 0:
             raise DataQualityError("purchase lines with unreadable dates; see silver/date_rejects")
 
-    revenue.revenue_day_country(achats, clients).write.mode("overwrite").parquet(
-        wh.gold(BASE_TABLE))
-    base = spark.read.parquet(wh.gold(BASE_TABLE))
+    base = spark.read.parquet(
+        write_version(revenue.revenue_day_country(achats, clients), wh.gold(BASE_TABLE)))
 
     gaps = revenue.revenue_reconciliation(base).where(F.col("ecart") != 0.0)
     if gaps.limit(1).count() > 0:
@@ -75,8 +75,8 @@ def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True) -> DataF
     tables = gold_tables(achats, clients, base)
     counts = []
     for name in SAVED_TABLES:
-        tables[name].write.mode("overwrite").parquet(wh.gold(name))
-        counts.append(spark.read.parquet(wh.gold(name)).select(
+        path = write_version(tables[name], wh.gold(name))
+        counts.append(spark.read.parquet(path).select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("nb_lignes")))
     out = counts[0]
     for c in counts[1:]:
@@ -85,5 +85,5 @@ def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True) -> DataF
 
 
 def read_gold(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A saved gold table."""
-    return spark.read.parquet(wh.gold(name))
+    """The current version of a saved gold table."""
+    return read_latest(spark, wh.gold(name))

@@ -2,11 +2,12 @@
 revenue table as batches of landed files arrive.
 
 Every stored table lives under one state folder.  Each applied batch gets
-the next sequence number and writes its output into folders named after
-that number; the batch is recorded in the ledger last.  A batch that
-stopped half-way is therefore not in the ledger, is given the same number
-when run again and overwrites its own partial output, and a batch already in
-the ledger is skipped.  Readers only look at folders of recorded batches.
+the next sequence number; each attempt at applying it writes into new
+folders named after that number and a fresh attempt id, and the batch is
+recorded in the ledger, with its attempt, last.  A batch that stopped
+half-way is not in the ledger and is simply applied again under a new
+attempt; a batch already in the ledger is skipped.  Readers only look at
+the folders of recorded attempts, and nothing is ever overwritten.
 
 * Purchases: each batch appends its clean lines.  All copies of a file land
   together (they share one landing time), so a file already applied by an
@@ -27,9 +28,11 @@ the ledger is skipped.  Readers only look at folders of recorded batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from comptoir.functions.dates import period_label
 from comptoir.operators import cleaning
@@ -42,8 +45,11 @@ from comptoir.sources.tables import CLIENT_FIELDS
 # data: each bucket of one batch is one file.
 HISTORY_BUCKETS = 16
 
-LEDGER_SCHEMA = StructType([StructField("batch_seq", IntegerType()),
-                            StructField("batch_key", StringType())])
+LEDGER_SCHEMA = StructType([StructField("batch_key", StringType())])
+
+
+def _bucket(id_client):
+    return F.pmod(F.xxhash64(id_client), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
 class BatchLedger:
@@ -52,55 +58,79 @@ class BatchLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def entries(self) -> dict[str, int]:
+    def entries(self) -> dict[str, tuple[int, str]]:
+        """batch key -> (sequence number, attempt id) of every recorded batch."""
         df = read_parquet_or_none(self.spark, self.path)
         if df is None:
             return {}
-        return {r.batch_key: r.batch_seq for r in df.select("batch_seq", "batch_key").collect()}
+        return {r.batch_key: (int(r.batch_seq), str(r.attempt))
+                for r in df.select("batch_key", "batch_seq", "attempt").collect()}
 
-    def last_seq(self) -> int:
-        return max(self.entries().values(), default=0)
+    def record(self, seq: int, key: str, attempt: str) -> None:
+        row = self.spark.createDataFrame([(key,)], LEDGER_SCHEMA)
+        row.write.mode("errorifexists").parquet(
+            f"{self.path}/batch_seq={seq}/attempt={attempt}")
 
-    def record(self, seq: int, key: str) -> None:
-        row = self.spark.createDataFrame([(seq, key)], LEDGER_SCHEMA)
-        row.drop("batch_seq").write.mode("overwrite").parquet(f"{self.path}/batch_seq={seq}")
 
+class _State:
+    """Folders of one state root, addressed by batch and attempt."""
 
-def _bucket(id_client):
-    return F.pmod(F.xxhash64(id_client), F.lit(HISTORY_BUCKETS)).cast("int")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.ledger = BatchLedger(spark, f"{self.root}/ledger")
 
+    def path(self, table: str, seq: int, attempt: str) -> str:
+        return f"{self.root}/{table}/batch_seq={seq}/attempt={attempt}"
+
+    def write(self, df: DataFrame, table: str, seq: int, attempt: str,
+              partition_by: list[str] | None = None) -> str:
+        path = self.path(table, seq, attempt)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+
+    def recorded(self, table: str, entries: dict[str, tuple[int, str]],
+                 before_seq: int | None = None) -> DataFrame | None:
+        """All recorded batches' folders of ``table`` (those before
+        ``before_seq`` when given) as one DataFrame."""
+        attempts = [a for s, a in entries.values() if before_seq is None or s < before_seq]
+        if not attempts:
+            return None
+        df = read_parquet_or_none(self.spark, f"{self.root}/{table}")
+        if df is None:
+            return None
+        return df.where(F.col("attempt").cast("string").isin(attempts))
 
-def _committed(df: DataFrame | None, last: int) -> DataFrame | None:
-    return None if df is None else df.where(F.col("batch_seq") <= last)
+    @staticmethod
+    def next_batch(entries: dict[str, tuple[int, str]]) -> tuple[int, str]:
+        # Attempt ids start with a letter so that folder names are never read
+        # back as numbers.
+        return max((s for s, _ in entries.values()), default=0) + 1, "a" + uuid.uuid4().hex
 
 
-class IncrementalPurchases:
+class IncrementalPurchases(_State):
     """The silver purchase table, appended batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.ledger = BatchLedger(spark, f"{self.root}/ledger")
-
     def apply(self, batch_lines: DataFrame, batch_key: str) -> bool:
         """Merge one batch of landed purchase lines; False if already applied."""
         entries = self.ledger.entries()
         if batch_key in entries:
             return False
-        seq = max(entries.values(), default=0) + 1
+        seq, attempt = self.next_batch(entries)
         clean = cleaning.silver_achats(batch_lines)
-        prior = _committed(read_parquet_or_none(self.spark, f"{self.root}/files"), seq - 1)
+        prior = self.recorded("files", entries)
         if prior is not None:
             clean = clean.join(prior.select("src_file"), "src_file", "left_anti")
-        clean.write.mode("overwrite").parquet(f"{self.root}/lines/batch_seq={seq}")
-        (clean.select("src_file").distinct().write.mode("overwrite")
-         .parquet(f"{self.root}/files/batch_seq={seq}"))
-        self.ledger.record(seq, batch_key)
+        self.write(clean, "lines", seq, attempt)
+        self.write(clean.select("src_file").distinct(), "files", seq, attempt)
+        self.ledger.record(seq, batch_key, attempt)
         return True
 
     def table(self) -> DataFrame:
         """The silver purchase table as of the last applied batch."""
-        last = self.ledger.last_seq()
-        lines = _committed(read_parquet_or_none(self.spark, f"{self.root}/lines"), last)
+        lines = self.recorded("lines", self.ledger.entries())
         if lines is None:
             return cleaning.silver_achats(self.spark.createDataFrame(
                 [], "id_achat string, id_client string, date_achat string, montant string, "
@@ -108,71 +138,68 @@ class IncrementalPurchases:
         return lines.select(*cleaning.SILVER_ACHATS_COLUMNS)
 
 
-class IncrementalClients:
+class IncrementalClients(_State):
     """The silver customer table, kept equal to a full rebuild per batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.ledger = BatchLedger(spark, f"{self.root}/ledger")
-
-    def _winners_by_id(self, seq: int) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, f"{self.root}/by_id/v={seq}") if seq else None
+    def _last(self, entries) -> tuple[int, str] | None:
+        return max(entries.values(), default=None)
 
     def apply(self, batch_lines: DataFrame, batch_key: str) -> bool:
         """Merge one batch of landed customer lines; False if already applied."""
         entries = self.ledger.entries()
         if batch_key in entries:
             return False
-        seq = max(entries.values(), default=0) + 1
+        seq, attempt = self.next_batch(entries)
         candidates = cleaning.client_candidates(batch_lines).select(
             *cleaning.LINE_KEY, *CLIENT_FIELDS)
-        previous = self._winners_by_id(seq - 1)
-        if previous is not None:
+        last = self._last(entries)
+        if last is not None:
+            previous = self.spark.read.parquet(self.path("by_id", *last))
             candidates = candidates.unionByName(previous)
-        by_id = cleaning.first_in_file_order(candidates, "id_client")
-        by_id.write.mode("overwrite").parquet(f"{self.root}/by_id/v={seq}")
-        by_id = self.spark.read.parquet(f"{self.root}/by_id/v={seq}")
+        by_id = self.spark.read.parquet(self.write(
+            cleaning.first_in_file_order(candidates, "id_client"), "by_id", seq, attempt))
         silver = cleaning.finish_clients(cleaning.first_in_file_order(by_id, "email"))
-        silver.write.mode("overwrite").parquet(f"{self.root}/silver/v={seq}")
-        self.ledger.record(seq, batch_key)
+        self.write(silver, "silver", seq, attempt)
+        self.ledger.record(seq, batch_key, attempt)
         return True
 
-    def table_at(self, seq: int) -> DataFrame:
-        if seq == 0:
+    def table_at(self, entry: tuple[int, str] | None) -> DataFrame:
+        if entry is None:
             return self.spark.createDataFrame(
                 [], "id_client long, nom string, email string, date_inscription date, "
                     "pays string")
-        return self.spark.read.parquet(f"{self.root}/silver/v={seq}")
+        return self.spark.read.parquet(self.path("silver", *entry))
 
     def table(self) -> DataFrame:
         """The silver customer table as of the last applied batch."""
-        return self.table_at(self.ledger.last_seq())
+        return self.table_at(self._last(self.ledger.entries()))
 
 
-class IncrementalDailyCountryRevenue:
+class IncrementalDailyCountryRevenue(_State):
     """Revenue per day and country kept current as purchase and customer
     files land."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.ledger = BatchLedger(spark, f"{self.root}/ledger")
+        super().__init__(spark, root)
         self.clients = IncrementalClients(spark, f"{self.root}/clients")
 
     def apply(self, purchase_lines: DataFrame, client_lines: DataFrame, batch_key: str) -> bool:
         entries = self.ledger.entries()
         if batch_key in entries:
             return False
-        seq = max(entries.values(), default=0) + 1
-        clients_before_seq = self.clients.ledger.entries().get(batch_key)
-        if clients_before_seq is None:
+        seq, attempt = self.next_batch(entries)
+        client_entries = self.clients.ledger.entries()
+        if batch_key in client_entries:
+            own = client_entries[batch_key]
+            earlier = [e for e in client_entries.values() if e[0] < own[0]]
+            before = self.clients.table_at(max(earlier, default=None))
+        else:
             before = self.clients.table()
             self.clients.apply(client_lines, batch_key)
-        else:
-            before = self.clients.table_at(clients_before_seq - 1)
         after = self.clients.table()
 
-        new_days = self._new_customer_days(purchase_lines, seq)
-        history = _committed(read_parquet_or_none(self.spark, f"{self.root}/days"), seq - 1)
+        new_days = self._new_customer_days(purchase_lines, entries, seq, attempt)
+        history = self.recorded("days", entries)
 
         b = before.select("id_client", F.col("pays").alias("_before"))
         a = after.select("id_client", F.col("pays").alias("_after"))
@@ -185,9 +212,9 @@ class IncrementalDailyCountryRevenue:
             moved_history = history.join(moved, ["bucket", "id_client"], "left_semi")
             parts.append(self._contribution(moved_history, before, -1))
             parts.append(self._contribution(moved_history, after, 1))
-        previous = read_parquet_or_none(self.spark, f"{self.root}/result/v={seq - 1}")
-        if previous is not None:
-            parts.append(previous)
+        last = max(entries.values(), default=None)
+        if last is not None:
+            parts.append(self.spark.read.parquet(self.path("result", *last)))
         stacked = parts[0]
         for p in parts[1:]:
             stacked = stacked.unionByName(p)
@@ -195,24 +222,23 @@ class IncrementalDailyCountryRevenue:
                   .agg(F.sum("_ca").cast("decimal(28,2)").alias("_ca"),
                        F.sum("_n").alias("_n"))
                   .where(F.col("_n") > 0))
-        result.write.mode("overwrite").parquet(f"{self.root}/result/v={seq}")
-        self.ledger.record(seq, batch_key)
+        self.write(result, "result", seq, attempt)
+        self.ledger.record(seq, batch_key, attempt)
         return True
 
-    def _new_customer_days(self, purchase_lines: DataFrame, seq: int) -> DataFrame:
+    def _new_customer_days(self, purchase_lines: DataFrame, entries, seq: int,
+                           attempt: str) -> DataFrame:
         clean = cleaning.silver_achats(purchase_lines)
-        prior = _committed(read_parquet_or_none(self.spark, f"{self.root}/files"), seq - 1)
+        prior = self.recorded("files", entries)
         if prior is not None:
             clean = clean.join(prior.select("src_file"), "src_file", "left_anti")
-        clean.select("src_file").distinct().write.mode("overwrite").parquet(
-            f"{self.root}/files/batch_seq={seq}")
+        self.write(clean.select("src_file").distinct(), "files", seq, attempt)
         days = (clean.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
                 .groupBy("date_achat", "id_client")
                 .agg(F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_ca"),
                      F.count(F.lit(1)).alias("_n")))
-        (days.withColumn("bucket", _bucket(F.col("id_client")))
-         .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.root}/days/batch_seq={seq}"))
+        self.write(days.withColumn("bucket", _bucket(F.col("id_client"))).repartition("bucket"),
+                   "days", seq, attempt, partition_by=["bucket"])
         return days
 
     @staticmethod
@@ -225,10 +251,10 @@ class IncrementalDailyCountryRevenue:
 
     def table(self) -> DataFrame:
         """``ca_by_day_country`` as of the last applied batch."""
-        last = self.ledger.last_seq()
-        if last == 0:
+        last = max(self.ledger.entries().values(), default=None)
+        if last is None:
             return self.spark.createDataFrame([], "jour string, pays string, "
                                                   "chiffre_affaires double")
-        result = self.spark.read.parquet(f"{self.root}/result/v={last}")
+        result = self.spark.read.parquet(self.path("result", *last))
         return result.select(period_label(F.col("date_achat"), "day").alias("jour"), "pays",
                              F.col("_ca").cast("double").alias("chiffre_affaires"))

@@ -3,9 +3,10 @@ serving side reads.
 
 A collection is a folder of JSON Lines files, one flat document per gold
 row with a repeatable ``_id`` and the load time ``last_updated``.  Each
-publish replaces a collection whole.  The metadata collection is written
-last, after every collection is complete, so a reader that trusts it never
-sees a half-written refresh.
+publish adds a complete new version of every collection, which readers
+switch to as a whole.  The metadata collection is written last, after
+every collection is complete, so a reader that trusts it never sees a
+half-written refresh.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType, TimestampType)
 
 from comptoir.functions.documents import JSON_OPTIONS, document_text, to_documents
-from comptoir.plans.gold import SAVED_TABLES
-from comptoir.plans.warehouse import Warehouse
+from comptoir.plans.gold import SAVED_TABLES, read_gold
+from comptoir.plans.warehouse import Warehouse, read_latest, write_version
 
 _STR, _DBL, _LONG, _TS = StringType(), DoubleType(), LongType(), TimestampType()
 
@@ -67,18 +68,17 @@ def publish(spark: SparkSession, wh: Warehouse, as_of: datetime | None = None,
     as_of = utc(as_of or datetime.now(timezone.utc))
     stamp = F.lit(as_of).cast("timestamp")
     for name in collections:
-        gold = spark.read.parquet(wh.gold(name)).select(*[n for n, _ in COLLECTION_FIELDS[name]])
-        (to_documents(gold, name, stamp).write.mode("overwrite")
-         .options(**JSON_OPTIONS).json(wh.published(name)))
+        gold = read_gold(spark, wh, name).select(*[n for n, _ in COLLECTION_FIELDS[name]])
+        write_version(to_documents(gold, name, stamp), wh.published(name), "json", JSON_OPTIONS)
     meta = refresh_metadata(spark, wh, gold_built_at or as_of, collections)
-    meta.write.mode("overwrite").options(**JSON_OPTIONS).json(wh.metadata)
+    write_version(meta, wh.metadata, "json", JSON_OPTIONS)
     return read_metadata(spark, wh)
 
 
 def read_collection(spark: SparkSession, wh: Warehouse, collection: str) -> DataFrame:
     """All documents of a published collection, typed."""
-    return (spark.read.schema(collection_schema(collection)).options(**JSON_OPTIONS)
-            .json(wh.published(collection)))
+    return read_latest(spark, wh.published(collection), "json",
+                       collection_schema(collection), JSON_OPTIONS)
 
 
 def refresh_metadata(spark: SparkSession, wh: Warehouse, gold_built_at: datetime,
@@ -101,7 +101,7 @@ def refresh_metadata(spark: SparkSession, wh: Warehouse, gold_built_at: datetime
 
 
 def read_metadata(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.schema(METADATA_SCHEMA).options(**JSON_OPTIONS).json(wh.metadata)
+    return read_latest(spark, wh.metadata, "json", METADATA_SCHEMA, JSON_OPTIONS)
 
 
 def published_documents(spark: SparkSession, wh: Warehouse,

@@ -22,8 +22,8 @@ from comptoir.operators.revenue import (CA_BY_DAY_COUNTRY_SQL, CA_BY_MONTH_COUNT
 from comptoir.plans import serving
 from comptoir.plans.gold import build_gold
 from comptoir.plans.publish import published_documents, publish, read_metadata
-from comptoir.plans.silver_job import build_silver
-from comptoir.plans.warehouse import Warehouse
+from comptoir.plans.silver_job import build_silver, read_silver
+from comptoir.plans.warehouse import Warehouse, new_version_path
 from comptoir.session import new_run_dir
 from comptoir.sources.csv_files import read_csv_text, write_csv
 from comptoir.sources.tables import PURCHASE_FIELDS, client_lines, purchase_lines
@@ -97,19 +97,20 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver purchases written as CSV and read back as text."""
     wh = Warehouse(new_run_dir(spark, "csv-export"))
     build_silver(spark, wh, purchase_lines(spark, data_dir), client_lines(spark, data_dir))
-    export_silver_achats(spark, wh)
-    return read_csv_text(spark, wh.export("achats_csv"), PURCHASE_FIELDS)
+    path = export_silver_achats(spark, wh)
+    return read_csv_text(spark, path, PURCHASE_FIELDS)
 
 
-def export_silver_achats(spark: SparkSession, wh: Warehouse) -> None:
+def export_silver_achats(spark: SparkSession, wh: Warehouse) -> str:
     """Write silver purchases as the source files are laid out: ids as plain
-    integers, dates as yyyy-MM-dd, amounts with two decimals."""
-    achats = spark.read.parquet(wh.silver("achats")).select(*SILVER_ACHATS_COLUMNS)
-    write_csv(achats.selectExpr(
+    integers, dates as yyyy-MM-dd, amounts with two decimals.  Each export is
+    a new version of the export folder; returns its path."""
+    achats = read_silver(spark, wh, "achats").select(*SILVER_ACHATS_COLUMNS)
+    return write_csv(achats.selectExpr(
         "CAST(id_achat AS STRING) AS id_achat", "CAST(id_client AS STRING) AS id_client",
         "date_format(date_achat, 'yyyy-MM-dd') AS date_achat",
-        "CAST(montant AS STRING) AS montant", "produit"), wh.export("achats_csv"),
-        PURCHASE_FIELDS)
+        "CAST(montant AS STRING) AS montant", "produit"),
+        new_version_path(wh.export("achats_csv")), PURCHASE_FIELDS)
 
 
 # --- expected-result SQL -------------------------------------------------------------

@@ -1,6 +1,7 @@
 """The silver job: clean landed lines into the silver tables.
 
-Writes, each replacing its previous version: ``achats`` and ``clients``,
+Writes, each as a new version of its table (see
+:mod:`comptoir.plans.warehouse`): ``achats`` and ``clients``,
 the two quarantine tables listing dropped or partly unreadable lines, and
 ``date_rejects``, the kept purchase lines whose date could not be read,
 which a strict gold build refuses to run over.
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.operators import cleaning
-from comptoir.plans.warehouse import Warehouse
+from comptoir.plans.warehouse import Warehouse, read_latest, write_version
 
 
 def build_silver(spark: SparkSession, wh: Warehouse, purchase_lines: DataFrame,
@@ -37,16 +38,22 @@ def build_silver(spark: SparkSession, wh: Warehouse, purchase_lines: DataFrame,
         "quarantine_clients": cleaning.quarantine_from_client_passes(clients, by_id, by_email),
         "date_rejects": cleaning.date_rejects_from_line_table(purchases),
     }
+    written = {}
     try:
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(wh.silver(name))
+            written[name] = write_version(df, wh.silver(name))
     finally:
         for df in (purchases, clients, by_id, by_email):
             df.unpersist()
-    counts = [spark.read.parquet(wh.silver(name)).select(
+    counts = [spark.read.parquet(path).select(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("nb_lignes"))
-        for name in outputs]
+        for name, path in written.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def read_silver(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """The current version of silver table ``name``."""
+    return read_latest(spark, wh.silver(name))

@@ -1,14 +1,28 @@
-"""Folder layout of one warehouse: bronze, silver, gold and published layers
-under a single root URI (any path Spark can write: HDFS, object store or a
-local folder)."""
+"""Folder layout of one warehouse, and versioned tables.
+
+A warehouse holds bronze, silver, gold and published layers under one root
+URI (any path Spark can write: HDFS, object store or a local folder).
+
+Tables are replaced by adding versions, never by deleting: each write goes
+to a new folder ``<table>/version=<stamp>`` and readers take the latest
+version whose write committed (the folder holds Spark's ``_SUCCESS``
+marker).  A reader therefore never sees a half-written table, a failed
+write leaves the previous version in place, and a rerun simply adds a
+newer version.  Old versions stay until an operator expires them.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+VERSION_PREFIX = "version="
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -37,8 +51,63 @@ class Warehouse:
         return f"{self.root}/state/{name}"
 
 
+def new_stamp() -> str:
+    """A folder-name stamp that sorts in creation order."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def new_version_path(base: str) -> str:
+    return f"{base}/{VERSION_PREFIX}{new_stamp()}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """Paths of the committed versions under ``base``, oldest first."""
+    fs, _ = _fs(spark, base)
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/{VERSION_PREFIX}*/_SUCCESS"))
+    if not found:
+        return []
+    return sorted(f"{base}/{s.getPath().getParent().getName()}" for s in found)
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    versions = committed_versions(spark, base)
+    return versions[-1] if versions else None
+
+
+def write_version(df: DataFrame, base: str, fmt: str = "parquet",
+                  options: dict[str, str] | None = None,
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``base``; returns its path."""
+    path = new_version_path(base)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return path
+
+
+def read_latest(spark: SparkSession, base: str, fmt: str = "parquet",
+                schema: StructType | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
+    """The latest committed version of the table at ``base``."""
+    path = latest_version(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {base}")
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there."""
+    """The Parquet data at ``path``, or None when nothing was written there."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:

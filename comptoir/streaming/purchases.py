@@ -10,8 +10,8 @@ and nothing is late because landing times never go backwards in the stream.
 Progress and state live in a checkpoint folder, so a stopped query resumes
 where it stopped.  The running results are small (one row per day and
 country, per landing day, per month, or a single row) and are kept in
-complete mode; each micro-batch replaces the result table whole, which
-makes a replayed batch harmless.  The clean purchase table is appended
+complete mode; each micro-batch adds the whole result as a new version of
+the result table, which readers switch to, so a replayed batch is harmless.  The clean purchase table is appended
 batch by batch through the file sink, whose commit log gives exactly-once
 output across restarts.
 """
@@ -26,6 +26,7 @@ from comptoir.functions.dates import parse_date_lenient, period_label
 from comptoir.functions.numbers import parse_amount, parse_integral_id
 from comptoir.functions.text import null_missing_tokens
 from comptoir.operators.cleaning import SILVER_ACHATS_COLUMNS
+from comptoir.plans.warehouse import read_latest, write_version
 from comptoir.sources.tables import PURCHASE_FIELDS
 
 LANDED_PURCHASE_SCHEMA = StructType(
@@ -70,8 +71,10 @@ def _run(query_builder, checkpoint: str):
 
 
 def _replace_result(path: str):
+    """Write each micro-batch's complete result as a new version of the
+    result table at ``path``; a replayed batch adds the same rows again."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch, path)
     return write
 
 
@@ -98,7 +101,7 @@ def run_revenue_day_country_stream(spark: SparkSession, landing_dir: str, client
         F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_ca"))
     _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(out_dir)),
          checkpoint)
-    return spark.read.parquet(out_dir).select(
+    return read_latest(spark, out_dir).select(
         period_label(F.col("date_achat"), "day").alias("jour"), "pays",
         F.col("_ca").cast("double").alias("chiffre_affaires"))
 
@@ -113,7 +116,7 @@ def run_distribution_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         F.min("montant").alias("_min"), F.max("montant").alias("_max"))
     _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(out_dir)),
          checkpoint)
-    return spark.read.parquet(out_dir).select(
+    return read_latest(spark, out_dir).select(
         "total_ventes", F.col("_total").cast("double").alias("total_chiffre_affaires"),
         F.col("_min").cast("double").alias("min_depense"),
         F.col("_max").cast("double").alias("max_depense"))
@@ -131,7 +134,7 @@ def run_late_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         F.max(delay).alias("retard_max"))
     _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(out_dir)),
          checkpoint)
-    return spark.read.parquet(out_dir).select("jour_arrivee", "nb_lignes", "nb_tardives",
+    return read_latest(spark, out_dir).select("jour_arrivee", "nb_lignes", "nb_tardives",
                                               "retard_max")
 
 
@@ -150,6 +153,6 @@ def run_monthly_on_time_stream(spark: SparkSession, landing_dir: str, out_dir: s
         F.count(F.when(~on_time, True)).alias("nb_tardives"))
     _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(out_dir)),
          checkpoint)
-    return spark.read.parquet(out_dir).select(
+    return read_latest(spark, out_dir).select(
         period_label(F.col("_mois"), "month").alias("mois"),
         F.col("_ca").cast("double").alias("chiffre_affaires"), "nb_tardives")
