@@ -102,3 +102,24 @@ def test_republish_replaces_collections_and_handles_empty_tables(spark):
     docs = published_documents(spark, wh).collect()
     assert len(docs) == 2  # distribution_global and ca_growth_by_year
     assert all(json.loads(d.document)["last_updated"].startswith("2026-02-01") for d in docs)
+
+
+def test_served_scan_returns_the_gold_rows(spark, sf0001):
+    docs = refresh.served_scan(spark, sf0001)
+    assert docs.columns == ["_id", "mois", "pays", "chiffre_affaires", "last_updated"]
+    cur = duck(sf0001).execute(refresh.SAVED_TABLE_SQL["ca_by_month_country"])
+    expected = sorted((m, p, round(c, 6)) for m, p, c in cur.fetchall())
+    got = sorted((r.mois, r.pays, round(r.chiffre_affaires, 6)) for r in docs.collect())
+    assert got == expected
+
+
+def test_served_reads_switch_to_the_newest_publish(spark, sf0001):
+    wh = Warehouse(tempfile.mkdtemp(prefix="comptoir-versions-"))
+    build_silver(spark, wh, purchase_lines(spark, sf0001), client_lines(spark, sf0001))
+    build_gold(spark, wh, strict=False)
+    publish(spark, wh, as_of=datetime(2026, 1, 1, tzinfo=timezone.utc))
+    publish(spark, wh, as_of=datetime(2026, 2, 1, tzinfo=timezone.utc))
+    from comptoir.plans import serving
+    stamps = {r.last_updated.month
+              for r in serving.served_ca_by_grain(spark, wh, "month").collect()}
+    assert stamps == {2}
