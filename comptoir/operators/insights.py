@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.dates import month_index, period_label
 from comptoir.operators import sqltext as q
 from comptoir.operators.cleaning import SILVER_ACHATS_SQL, SILVER_CLIENTS_SQL
-from comptoir.operators.revenue import (CA_BY_MONTH_COUNTRY_SQL, CA_BY_YEAR_COUNTRY_SQL,
-                                        SILVER_CTE_SQL)
+from comptoir.operators.revenue import CA_BY_MONTH_COUNTRY_SQL, SILVER_CTE_SQL
 
 TREND_ORIGIN_MONTH = "2023-01"  # month 0 of the trend's time axis
 TREND_HORIZON = 3  # months forecast past the latest month present
