@@ -103,12 +103,23 @@ def date_rejects_from_line_table(table: DataFrame) -> DataFrame:
         *LINE_KEY, F.col("date_achat_txt").alias("date_text"))
 
 
-def silver_achats(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def silver_achats(lines: DataFrame, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """Typed purchase rows: one per distinct landed line with a purchase id.
 
     ``keep`` names extra line columns to carry along, such as ``landed_at``.
+    By default an unreadable id, customer id or amount becomes null (and a
+    line without a readable purchase id is dropped); with ``strict`` the
+    query fails on the first such value instead, naming its file and line.
     """
     t = null_missing_tokens(by_line(lines), PURCHASE_FIELDS)
+    if strict:
+        unreadable = (
+            (F.col("id_achat").isNotNull() & parse_integral_id(F.col("id_achat")).isNull())
+            | (F.col("id_client").isNotNull() & parse_integral_id(F.col("id_client")).isNull())
+            | (F.col("montant").isNotNull() & parse_amount(F.col("montant")).isNull()))
+        where = F.concat(F.lit("unreadable id or amount at "), F.col("src_file"), F.lit(":"),
+                         F.col("src_line").cast("string"))
+        t = t.where(F.when(unreadable, F.raise_error(where)).isNull())
     parsed = t.select(
         *LINE_KEY,
         parse_integral_id(F.col("id_achat")).alias("id_achat"),

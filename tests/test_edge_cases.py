@@ -165,3 +165,16 @@ def test_kpi_plans_are_pruned_and_free_of_python(spark, sf0001):
         assert "EvalPython" not in plan
     plan = kpis.ca_by_month(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "produit" not in plan and "id_client" not in plan
+
+
+def test_strict_cleaning_fails_on_unreadable_values(spark, lines):
+    from pyspark.errors import PySparkException
+    achats_lines, _ = lines
+    clean = achats_lines.where(F.col("id_achat").isNotNull())
+    assert cleaning.silver_achats(clean, strict=True).count() == 9
+    # Made-up line with a customer id that is not a number.
+    bad = spark.createDataFrame([("9", "abc", "2024-01-01", "1.00", "Dock", "a.csv", 99)],
+                                clean.schema)
+    with pytest.raises(PySparkException):
+        cleaning.silver_achats(clean.unionByName(bad), strict=True).collect()
+    assert cleaning.silver_achats(clean.unionByName(bad)).count() == 10
