@@ -17,14 +17,19 @@ ORPHAN_COLUMNS = ("src_file", "src_line", "id_achat", "id_client", "date_achat",
 def orphan_purchases(achats: DataFrame, clients: DataFrame) -> DataFrame:
     """Purchases whose customer id is null or matches no clean customer.
 
-    A left anti join keeps null keys, since null never matches.
+    A left anti join keeps null keys, since null never matches.  A hot
+    customer's partition is split by adaptive skew-join handling.
     """
     return (achats.join(clients.select("id_client"), "id_client", "left_anti")
             .select(*ORPHAN_COLUMNS))
 
 
 def purchases_before_signup(achats: DataFrame, clients: DataFrame) -> DataFrame:
-    """Purchases dated strictly before their customer's sign-up date."""
+    """Purchases dated strictly before their customer's sign-up date.
+
+    Purchase rows are the output, so they are joined as they are; a hot
+    customer's partition is split by adaptive skew-join handling.
+    """
     signups = clients.where(F.col("date_inscription").isNotNull()).select(
         "id_client", "date_inscription")
     dated = achats.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())

@@ -27,7 +27,14 @@ def _zero():
 
 
 def achats_with_country(achats: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each purchase with its customer's country (null when unknown)."""
+    """Each purchase with its customer's country (null when unknown).
+
+    Every purchase row is kept, so this join cannot be pre-aggregated.  Spark
+    broadcasts the customer side when its measured size allows; otherwise the
+    sort-merge join's partition of a hot customer is split by adaptive
+    execution's skew handling (``spark.sql.adaptive.skewJoin.enabled``) into
+    several tasks that each read a slice of it against the one customer row.
+    """
     countries = clients.select("id_client", "pays")
     return achats.join(countries, "id_client", "left").select(*SILVER_ACHATS_COLUMNS, "pays")
 
