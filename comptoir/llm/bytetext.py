@@ -60,6 +60,23 @@ def slabs(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Slab]:
         at = end
 
 
+def squeezed(slab: Slab, folded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A slab's bytes mapped through the table ``folded``, whose zeros are
+    separators, and each document's bounds in the result.  Every document begins
+    with a separator, and runs of separators count as one."""
+    n = len(slab.bounds) - 1
+    symbols = np.zeros(len(slab.data) + n, np.uint8)
+    body = np.ones(len(symbols), bool)
+    heads = slab.bounds[:-1] + np.arange(n)
+    body[heads] = False
+    symbols[body] = folded[slab.data]
+    keep = np.ones(len(symbols), bool)
+    keep[1:] = (symbols[1:] != 0) | (symbols[:-1] != 0)
+    keep[heads] = True
+    kept_before = np.concatenate([[0], np.cumsum(keep)])
+    return symbols[keep], kept_before[np.append(heads, len(symbols))]
+
+
 def mixed(keys: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: spreads keys that differ in few bits."""
     keys = (keys ^ (keys >> np.uint64(32))) * MIX

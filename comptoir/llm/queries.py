@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import (language, lines, neighbours, packing, pii, simhash, tokencount, toxicity)
+from comptoir.llm import (decontamination, language, lines, neighbours, packing, pii, simhash,
+                          suffixes, tokencount, toxicity)
 from comptoir.llm.tables import fold, table
 
 
@@ -39,6 +40,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.simhash_groups(table(spark, data_dir, "documents"), shingle=3, max_distance=3)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their edit distance."""
+    return decontamination.leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without byte strings of 200 or more that occur elsewhere."""
+    left = suffixes.without_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, positions and their digest."""
     found = pii.find_personal_data(table(spark, data_dir, "documents"))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.bytetext import Slab, slabs
+from comptoir.llm.bytetext import Slab, slabs, squeezed
 from comptoir.llm.tables import text_bytes
 from comptoir.session import materialize
 
@@ -44,22 +44,6 @@ FOLDED[97:123] = FOLDED[65:91] = np.arange(1, 27)
 FOLDED[128:] = 27 + np.arange(128) % 5
 
 
-def letters(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
-    """Folded symbols of a slab and each document's bounds in them.  Every
-    document begins with a separator and runs of separators count as one."""
-    n = len(slab.bounds) - 1
-    symbols = np.zeros(len(slab.data) + n, np.uint8)
-    body = np.ones(len(symbols), bool)
-    heads = slab.bounds[:-1] + np.arange(n)
-    body[heads] = False
-    symbols[body] = FOLDED[slab.data]
-    keep = np.ones(len(symbols), bool)
-    keep[1:] = (symbols[1:] != 0) | (symbols[:-1] != 0)
-    keep[heads] = True
-    kept_before = np.concatenate([[0], np.cumsum(keep)])
-    return symbols[keep], kept_before[np.append(heads, len(symbols))]
-
-
 def sequences(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ``ORDER``-letter sequence that starts at each symbol, as a number,
     and which of them lie within one document."""
@@ -85,7 +69,7 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             toxic = np.asarray(batch.column("_toxic"))
             for slab in slabs(batch.column("_text"), 2 << 20):
-                symbols, bounds = letters(slab)
+                symbols, bounds = squeezed(slab, FOLDED)
                 keys, whole = sequences(symbols, bounds)
                 is_toxic = np.repeat(toxic[slab.rows], np.diff(bounds))
                 for label in (0, 1):
@@ -139,7 +123,7 @@ def log_ratios(sequence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) ->
 
 def window_evidence(slab: Slab, ratios: np.ndarray, index: np.ndarray) -> np.ndarray:
     """Each document's largest mean log-ratio over ``WINDOW`` letters."""
-    symbols, bounds = letters(slab)
+    symbols, bounds = squeezed(slab, FOLDED)
     keys, whole = sequences(symbols, bounds)
     gain = np.where(whole, ratios[index[keys // SYMBOLS], keys % SYMBOLS], 0)
     sums = np.concatenate([[0.0], np.cumsum(gain, dtype=np.float64)])
