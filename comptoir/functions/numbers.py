@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # A decimal number whose value is a whole number, such as 12, 012 or 12.00.
-INTEGRAL_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
+INTEGRAL_PATTERN = r"^[+-]?[0-9]+([.]0*)?\z"
 # Plain digits with an optional sign, the common case.
-DIGITS_PATTERN = r"^[+-]?[0-9]+$"
-ZERO_FRACTION_PATTERN = r"^[+-]?[.]0+$"
+DIGITS_PATTERN = r"^[+-]?[0-9]+\z"
+ZERO_FRACTION_PATTERN = r"^[+-]?[.]0+\z"
 
 
 def is_decimal_text(c: Column) -> Column:

@@ -1,12 +1,8 @@
 """Customer identity groups: ids linked through shared e-mail addresses.
 
-The ids and the normalised addresses form a bipartite graph; its connected
-components are found by min-label propagation.  Each round sends the
-smallest label of every address to its ids and keeps each id's smallest
-label.  Both steps are grouped ``min`` aggregates, so an address shared by a
-third of all ids is reduced map-side and no pairs of ids are ever emitted.
-Labels are written every round to the shared checkpoint folder, which
-keeps the plan small and lets a lost executor recompute only one round.
+Every id is linked to the smallest id of each of its addresses, which connects
+the same ids as linking all users of an address with each other, without
+forming those pairs.
 """
 
 from __future__ import annotations
@@ -14,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.components import connected_components
 from comptoir.session import materialize
 
 
@@ -22,37 +19,14 @@ def email_key(c):
     return F.lower(F.trim(c))
 
 
-def connected_components(edges: DataFrame, node: str, link: str,
-                         max_rounds: int = 1000) -> DataFrame:
-    """Smallest ``node`` of each node's component in a bipartite graph.
-
-    ``edges`` holds distinct (``node``, ``link``) pairs.  Returns one row per
-    node with columns ``node`` and ``groupe``.
-    """
-    edges = materialize(edges, "components-edges")
-    labels = materialize(edges.select(node).distinct().withColumn("groupe", F.col(node)),
-                         "components-labels")
-    for _ in range(max_rounds):
-        per_link = (edges.join(labels, node, "inner")
-                    .groupBy(link).agg(F.min("groupe").alias("_g")))
-        offered = (edges.join(per_link, link, "inner")
-                   .groupBy(node).agg(F.min("_g").alias("_g")))
-        updated = materialize(
-            labels.join(offered, node, "left")
-            .select(node, F.least("groupe", F.coalesce("_g", "groupe")).alias("groupe")),
-            "components-labels")
-        moved = (updated.alias("n").join(labels.alias("o"), node)
-                 .where(F.col("n.groupe") != F.col("o.groupe")).limit(1).count())
-        labels = updated
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def customer_identity_groups(candidates: DataFrame) -> DataFrame:
     """One row per customer id: ``groupe`` is the smallest id linked to it
     through shared addresses, ``taille`` the number of ids in that group."""
-    edges = candidates.select("id_client", email_key(F.col("email")).alias("_k")).distinct()
-    labels = connected_components(edges, "id_client", "_k")
+    uses = materialize(
+        candidates.select("id_client", email_key(F.col("email")).alias("_k")).distinct(), "identity-uses")
+    first = uses.groupBy("_k").agg(F.min("id_client").alias("_first"))
+    parts = connected_components(uses.join(first, "_k"), "id_client", "_first")
+    labels = (uses.select("id_client").distinct().join(parts, F.col("id_client") == F.col("node"), "left")
+              .select("id_client", F.coalesce("component", "id_client").alias("groupe")))
     sizes = labels.groupBy("groupe").agg(F.count(F.lit(1)).alias("taille"))
     return labels.join(sizes, "groupe", "inner").select("id_client", "groupe", "taille")

@@ -85,16 +85,16 @@ def amount_outliers(achats: DataFrame) -> DataFrame:
         achats.where(F.col("montant").isNotNull() & F.col("produit").isNotNull())
         .select(*LINE_KEY, product_key(F.col("produit")).alias("produit_cle"), "montant"),
         "amount-outliers-keyed")
-    quartiles = keyed.groupBy("produit_cle").agg(
-        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY montant)").alias("q1"),
-        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY montant)").alias("q3"))
+    # Compared as decimals: an amount exactly on a limit is not an outlier.
+    quartiles = keyed.groupBy("produit_cle").agg(*[
+        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY montant)").cast("decimal(18,2)").alias(name)
+        for name, share in (("q1", 0.25), ("q3", 0.75))])
     joined = keyed.join(quartiles, "produit_cle", "inner")
     iqr = F.col("q3") - F.col("q1")
     return (joined.where((F.col("montant") < F.col("q1") - 3 * iqr)
                          | (F.col("montant") > F.col("q3") + 3 * iqr))
             .select(*LINE_KEY, "produit_cle", "montant",
-                    F.col("q1").cast("decimal(18,2)").alias("q1"),
-                    F.col("q3").cast("decimal(18,2)").alias("q3")))
+                    "q1", "q3"))
 
 
 # --- expected-result SQL -------------------------------------------------------------

@@ -120,11 +120,11 @@ class IncrementalPurchases(_State):
             return False
         seq, attempt = self.next_batch(entries)
         clean = cleaning.silver_achats(batch_lines)
-        prior = self.recorded("files", entries)
+        # Line by line: a file that was cut short may land again complete.
+        prior = self.recorded("lines", entries)
         if prior is not None:
-            clean = clean.join(prior.select("src_file"), "src_file", "left_anti")
+            clean = clean.join(prior.select("src_file", "src_line"), ["src_file", "src_line"], "left_anti")
         self.write(clean, "lines", seq, attempt)
-        self.write(clean.select("src_file").distinct(), "files", seq, attempt)
         self.ledger.record(seq, batch_key, attempt)
         return True
 
@@ -229,10 +229,10 @@ class IncrementalDailyCountryRevenue(_State):
     def _new_customer_days(self, purchase_lines: DataFrame, entries, seq: int,
                            attempt: str) -> DataFrame:
         clean = cleaning.silver_achats(purchase_lines)
-        prior = self.recorded("files", entries)
+        prior = self.recorded("line_keys", entries)
         if prior is not None:
-            clean = clean.join(prior.select("src_file"), "src_file", "left_anti")
-        self.write(clean.select("src_file").distinct(), "files", seq, attempt)
+            clean = clean.join(prior.select("src_file", "src_line"), ["src_file", "src_line"], "left_anti")
+        self.write(clean.select("src_file", "src_line"), "line_keys", seq, attempt)
         days = (clean.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
                 .groupBy("date_achat", "id_client")
                 .agg(F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_ca"),

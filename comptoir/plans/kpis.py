@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from comptoir.functions.dates import period_label, period_start
 from comptoir.operators import customers, growth, revenue
+from comptoir.operators.quality import product_key
 from comptoir.plans.silver import load_silver_achats, load_silver_clients
 
 
@@ -121,3 +125,22 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period totals against country totals plus no-country revenue, per grain."""
     base = revenue.revenue_day_country(_achats(spark, data_dir), _clients(spark, data_dir))
     return revenue.revenue_reconciliation(base)
+
+
+def revenue_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month and product, whatever the spelling of the name."""
+    sold = _achats(spark, data_dir).where(F.col("date_achat").isNotNull() & F.col("produit").isNotNull())
+    # Names are few: grouping by the plain name first leaves little to normalise.
+    by_name = (sold.groupBy(period_start(F.col("date_achat"), "month").alias("_start"), "produit")
+               .agg(F.sum("montant").alias("_ca")))
+    return (by_name.groupBy("_start", product_key(F.col("produit")).alias("produit_cle"))
+            .agg(F.coalesce(F.sum("_ca").cast("double"), F.lit(0.0)).alias("chiffre_affaires"))
+            .select(period_label(F.col("_start"), "month").alias("mois"), "produit_cle", "chiffre_affaires"))
+
+
+def clients_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-on-month growth of customer sign-ups within each country."""
+    signed = _clients(spark, data_dir).where(F.col("date_inscription").isNotNull() & F.col("pays").isNotNull())
+    counts = (signed.groupBy(period_label(period_start(F.col("date_inscription"), "month"), "month")
+                             .alias("mois_inscription"), "pays").agg(F.count(F.lit(1)).alias("nb_clients")))
+    return growth.growth_rate(counts, "nb_clients", ["mois_inscription"], ["pays"])

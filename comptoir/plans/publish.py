@@ -70,7 +70,7 @@ def publish(spark: SparkSession, wh: Warehouse, as_of: datetime | None = None,
     for name in collections:
         gold = read_gold(spark, wh, name).select(*[n for n, _ in COLLECTION_FIELDS[name]])
         write_version(to_documents(gold, name, stamp), wh.published(name), "json", JSON_OPTIONS)
-    meta = refresh_metadata(spark, wh, gold_built_at or as_of, collections)
+    meta = refresh_metadata(spark, wh, gold_built_at or as_of, as_of, collections)
     write_version(meta, wh.metadata, "json", JSON_OPTIONS)
     return read_metadata(spark, wh)
 
@@ -81,16 +81,17 @@ def read_collection(spark: SparkSession, wh: Warehouse, collection: str) -> Data
                        collection_schema(collection), JSON_OPTIONS)
 
 
-def refresh_metadata(spark: SparkSession, wh: Warehouse, gold_built_at: datetime,
+def refresh_metadata(spark: SparkSession, wh: Warehouse, gold_built_at: datetime, as_of: datetime,
                      collections: tuple[str, ...] = SAVED_TABLES) -> DataFrame:
     """Per published collection: document count, load time, gold build time
-    and the lag between them in seconds."""
+    and the lag between them in seconds.  ``as_of`` is the load time, which an
+    empty collection has too."""
     built = F.lit(utc(gold_built_at)).cast("timestamp")
     parts = []
     for name in collections:
         parts.append(read_collection(spark, wh, name).agg(
             F.lit(name).alias("table"), F.count(F.lit(1)).alias("nb_documents"),
-            F.max("last_updated").alias("last_updated")))
+            F.lit(utc(as_of)).cast("timestamp").alias("last_updated")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
