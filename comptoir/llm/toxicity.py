@@ -55,9 +55,25 @@ def sequences(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return keys, left >= ORDER
 
 
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the join with their labels, where whole texts are shuffled."""
+    codec = pa.Codec("zstd", compression_level=3)
+    for batch in batches:
+        texts = batch.column("_text").to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("_key"), pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
+             pa.array([len(t) for t in texts], pa.int64())], ["_key", "_packed", "_size"])
+
+
+def unpacked_texts(batch: pa.RecordBatch) -> pa.Array:
+    codec = pa.Codec("zstd")
+    return pa.array([codec.decompress(t, size, asbytes=True) for t, size in
+                     zip(batch.column("_packed").to_pylist(), batch.column("_size").to_pylist())], pa.binary())
+
+
 def sequence_counts(labelled: DataFrame) -> DataFrame:
     """(``sequence``, ``toxic``, ``ordinary``): how often each letter sequence
-    occurs in documents of each class, from columns ``_text`` and ``_toxic``."""
+    occurs in documents of each class, from packed texts and ``_toxic``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
@@ -68,7 +84,7 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
 
         for batch in batches:
             toxic = np.asarray(batch.column("_toxic"))
-            for slab in slabs(batch.column("_text"), 2 << 20):
+            for slab in slabs(unpacked_texts(batch), 2 << 20):
                 symbols, bounds = squeezed(slab, FOLDED)
                 keys, whole = sequences(symbols, bounds)
                 is_toxic = np.repeat(toxic[slab.rows], np.diff(bounds))
@@ -86,7 +102,7 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
                     "sequence": keys.astype(np.int32), "toxic": counts if label else zero,
                     "ordinary": zero if label else counts})
 
-    partial = labelled.select("_text", "_toxic").mapInArrow(
+    partial = labelled.select("_packed", "_size", "_toxic").mapInArrow(
         count, "sequence int, toxic long, ordinary long")
     return partial.groupBy("sequence").agg(F.sum("toxic").alias("toxic"),
                                            F.sum("ordinary").alias("ordinary"))
@@ -162,7 +178,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     labelled = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
                 .groupBy(F.col(key).alias("_key")).agg((F.max(label) > 0).cast("int").alias("_toxic")))
     texts = docs.select(F.col(key).alias("_key"), text_bytes(text).alias("_text"))
-    model = sequence_counts(texts.join(labelled, "_key")).toArrow()
+    kind = docs.schema[key].dataType.simpleString()
+    packed = texts.mapInArrow(packed_texts, f"_key {kind}, _packed binary, _size long")
+    model = sequence_counts(packed.join(labelled, "_key")).toArrow()
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(
         log_ratios(*(np.asarray(model[c]) for c in ("sequence", "toxic", "ordinary"))))
@@ -175,7 +193,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("_key"), pa.array(np.concatenate(found))], ["_key", "_evidence"])
 
-    kind = docs.schema[key].dataType.simpleString()
     weighed = materialize(texts.mapInArrow(weigh, f"_key {kind}, _evidence double"), "toxicity")
     ranked = weighed.join(labelled, "_key")
     fitted = [ranked.where(F.col("_toxic") == value).orderBy(F.xxhash64("_key")).limit(CALIBRATION_ROWS)
