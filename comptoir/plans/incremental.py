@@ -9,10 +9,13 @@ half-way is not in the ledger and is simply applied again under a new
 attempt; a batch already in the ledger is skipped.  Readers only look at
 the folders of recorded attempts, and nothing is ever overwritten.
 
-* Purchases: each batch appends its clean lines.  All copies of a file land
-  together (they share one landing time), so a file already applied by an
-  earlier batch is skipped as a whole, and lines landed twice inside a
-  batch are kept once.
+* Purchases: each batch appends the clean lines that no earlier batch holds,
+  by file and line number.  A file that was cut short adds its missing lines
+  when it lands again, and a file that lands again whole adds nothing.  Lines
+  are stored by bucket of their file, so a batch is compared only with the
+  buckets of its own files.
+* Totals: each batch appends a small partial aggregate of its new lines, and
+  readers merge the partials.
 * Customers: first-wins by id then by e-mail is not monotone (an earlier
   line landing late can displace a winner and bring back a customer its
   e-mail had hidden), so the state is the per-id winner table.  Each batch
@@ -29,27 +32,30 @@ the folders of recorded attempts, and nothing is ever overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from comptoir.functions.dates import period_label
 from comptoir.operators import cleaning
-from comptoir.plans.warehouse import read_parquet_or_none
+from comptoir.plans.warehouse import has_finished_write
 from comptoir.sources.tables import CLIENT_FIELDS
 
-# Customer-day history is partitioned into this many buckets of customer id,
-# so moving a few customers reads only their buckets (dynamic partition
-# pruning on the bucket column), not the whole history.  Raise it with the
-# data: each bucket of one batch is one file.
-HISTORY_BUCKETS = 16
+# Customer-day history and purchase lines are partitioned into buckets of
+# customer id and of source file, so a batch reads only the buckets it touches.
+# A bucket can hold many files: their number does not limit how many tasks write.
+HISTORY_BUCKETS = 64
 
 LEDGER_SCHEMA = StructType([StructField("batch_key", StringType())])
+STORED_LINE = ("src_file string, src_line long, id_achat long, id_client long, date_achat date, "
+               "montant decimal(18,2), produit string, landed_at timestamp_ntz, bucket int")
+CUSTOMER_DAY = "date_achat date, id_client long, _ca decimal(28,2), _n long, bucket int"
 
 
-def _bucket(id_client):
-    return F.pmod(F.xxhash64(id_client), F.lit(HISTORY_BUCKETS)).cast("int")
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
 class BatchLedger:
@@ -58,13 +64,16 @@ class BatchLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    def table(self) -> DataFrame:
+        """(``batch_key``, ``batch_seq``, ``attempt``) of every recorded batch."""
+        schema = "batch_key string, batch_seq int, attempt string"
+        if not has_finished_write(self.spark, f"{self.path}/*/*"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def entries(self) -> dict[str, tuple[int, str]]:
         """batch key -> (sequence number, attempt id) of every recorded batch."""
-        df = read_parquet_or_none(self.spark, self.path)
-        if df is None:
-            return {}
-        return {r.batch_key: (int(r.batch_seq), str(r.attempt))
-                for r in df.select("batch_key", "batch_seq", "attempt").collect()}
+        return {r.batch_key: (r.batch_seq, r.attempt) for r in self.table().collect()}
 
     def record(self, seq: int, key: str, attempt: str) -> None:
         row = self.spark.createDataFrame([(key,)], LEDGER_SCHEMA)
@@ -91,17 +100,13 @@ class _State:
         writer.parquet(path)
         return path
 
-    def recorded(self, table: str, entries: dict[str, tuple[int, str]],
-                 before_seq: int | None = None) -> DataFrame | None:
-        """All recorded batches' folders of ``table`` (those before
-        ``before_seq`` when given) as one DataFrame."""
-        attempts = [a for s, a in entries.values() if before_seq is None or s < before_seq]
-        if not attempts:
-            return None
-        df = read_parquet_or_none(self.spark, f"{self.root}/{table}")
-        if df is None:
-            return None
-        return df.where(F.col("attempt").cast("string").isin(attempts))
+    def recorded(self, table: str, schema: str) -> DataFrame:
+        """The rows of ``table`` that recorded batches wrote."""
+        path = f"{self.root}/{table}"
+        if not has_finished_write(self.spark, f"{path}/*/*"):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, batch_seq int, attempt string").parquet(path)
+        return rows.join(self.ledger.table(), ["batch_seq", "attempt"], "left_semi").drop("batch_seq", "attempt")
 
     @staticmethod
     def next_batch(entries: dict[str, tuple[int, str]]) -> tuple[int, str]:
@@ -110,7 +115,28 @@ class _State:
         return max((s for s, _ in entries.values()), default=0) + 1, "a" + uuid.uuid4().hex
 
 
-class IncrementalPurchases(_State):
+class _PurchaseState(_State):
+    """State that takes every landed purchase line once."""
+
+    def add_lines(self, batch_lines: DataFrame, seq: int, attempt: str) -> DataFrame:
+        """Store the clean lines of a batch that no recorded batch holds, and
+        return them as stored.  A line that landed several times within the
+        batch keeps its earliest landing time."""
+        landed = (F.min("landed_at").over(Window.partitionBy(*cleaning.LINE_KEY))
+                  if "landed_at" in batch_lines.columns else F.lit(None))
+        clean = cleaning.silver_achats(
+            batch_lines.withColumn("landed_at", landed.cast("timestamp_ntz")), keep=("landed_at",))
+        # At most HISTORY_BUCKETS numbers reach the driver.
+        touched = [r.bucket for r in
+                   batch_lines.select(_bucket(F.col("src_file")).alias("bucket")).distinct().collect()]
+        stored = self.recorded("lines", STORED_LINE).where(F.col("bucket").isin(touched))
+        new = clean.join(stored.select(*cleaning.LINE_KEY), list(cleaning.LINE_KEY), "left_anti")
+        path = self.write(new.withColumn("bucket", _bucket(F.col("src_file"))).repartition("src_file"),
+                          "lines", seq, attempt, partition_by=["bucket"])
+        return self.spark.read.schema(STORED_LINE).parquet(path)
+
+
+class IncrementalPurchases(_PurchaseState):
     """The silver purchase table, appended batch by batch."""
 
     def apply(self, batch_lines: DataFrame, batch_key: str) -> bool:
@@ -119,23 +145,38 @@ class IncrementalPurchases(_State):
         if batch_key in entries:
             return False
         seq, attempt = self.next_batch(entries)
-        clean = cleaning.silver_achats(batch_lines)
-        # Line by line: a file that was cut short may land again complete.
-        prior = self.recorded("lines", entries)
-        if prior is not None:
-            clean = clean.join(prior.select("src_file", "src_line"), ["src_file", "src_line"], "left_anti")
-        self.write(clean, "lines", seq, attempt)
+        self.add_lines(batch_lines, seq, attempt)
         self.ledger.record(seq, batch_key, attempt)
         return True
 
     def table(self) -> DataFrame:
         """The silver purchase table as of the last applied batch."""
-        lines = self.recorded("lines", self.ledger.entries())
-        if lines is None:
-            return cleaning.silver_achats(self.spark.createDataFrame(
-                [], "id_achat string, id_client string, date_achat string, montant string, "
-                    "produit string, src_file string, src_line long"))
-        return lines.select(*cleaning.SILVER_ACHATS_COLUMNS)
+        return self.recorded("lines", STORED_LINE).select(*cleaning.SILVER_ACHATS_COLUMNS)
+
+
+class IncrementalTotals(_PurchaseState):
+    """Totals over clean purchase lines.  ``partial`` aggregates the new lines
+    of a batch; its results are stored side by side for readers to merge."""
+
+    def __init__(self, spark: SparkSession, root: str, partial: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, root)
+        self.partial = partial
+
+    def apply(self, batch_lines: DataFrame, batch_key: str) -> bool:
+        """Add one batch of landed purchase lines; False if already applied."""
+        entries = self.ledger.entries()
+        if batch_key in entries:
+            return False
+        seq, attempt = self.next_batch(entries)
+        self.write(self.partial(self.add_lines(batch_lines, seq, attempt)), "partials", seq, attempt)
+        self.ledger.record(seq, batch_key, attempt)
+        return True
+
+    def partials(self) -> DataFrame:
+        """The partial aggregates of all applied batches."""
+        empty = self.partial(self.spark.createDataFrame([], STORED_LINE))
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in empty.schema)
+        return self.recorded("partials", schema)
 
 
 class IncrementalClients(_State):
@@ -175,7 +216,7 @@ class IncrementalClients(_State):
         return self.table_at(self._last(self.ledger.entries()))
 
 
-class IncrementalDailyCountryRevenue(_State):
+class IncrementalDailyCountryRevenue(_PurchaseState):
     """Revenue per day and country kept current as purchase and customer
     files land."""
 
@@ -198,8 +239,8 @@ class IncrementalDailyCountryRevenue(_State):
             self.clients.apply(client_lines, batch_key)
         after = self.clients.table()
 
-        new_days = self._new_customer_days(purchase_lines, entries, seq, attempt)
-        history = self.recorded("days", entries)
+        new_days = self._new_customer_days(purchase_lines, seq, attempt)
+        history = self.recorded("days", CUSTOMER_DAY)
 
         b = before.select("id_client", F.col("pays").alias("_before"))
         a = after.select("id_client", F.col("pays").alias("_after"))
@@ -207,11 +248,9 @@ class IncrementalDailyCountryRevenue(_State):
                  .where(~F.col("_before").eqNullSafe(F.col("_after")))
                  .select("id_client", _bucket(F.col("id_client")).alias("bucket")))
 
-        parts = [self._contribution(new_days, after, 1)]
-        if history is not None:
-            moved_history = history.join(moved, ["bucket", "id_client"], "left_semi")
-            parts.append(self._contribution(moved_history, before, -1))
-            parts.append(self._contribution(moved_history, after, 1))
+        moved_history = history.join(moved, ["bucket", "id_client"], "left_semi")
+        parts = [self._contribution(new_days, after, 1), self._contribution(moved_history, before, -1),
+                 self._contribution(moved_history, after, 1)]
         last = max(entries.values(), default=None)
         if last is not None:
             parts.append(self.spark.read.parquet(self.path("result", *last)))
@@ -226,20 +265,15 @@ class IncrementalDailyCountryRevenue(_State):
         self.ledger.record(seq, batch_key, attempt)
         return True
 
-    def _new_customer_days(self, purchase_lines: DataFrame, entries, seq: int,
-                           attempt: str) -> DataFrame:
-        clean = cleaning.silver_achats(purchase_lines)
-        prior = self.recorded("line_keys", entries)
-        if prior is not None:
-            clean = clean.join(prior.select("src_file", "src_line"), ["src_file", "src_line"], "left_anti")
-        self.write(clean.select("src_file", "src_line"), "line_keys", seq, attempt)
-        days = (clean.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
+    def _new_customer_days(self, purchase_lines: DataFrame, seq: int, attempt: str) -> DataFrame:
+        lines = self.add_lines(purchase_lines, seq, attempt)
+        days = (lines.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
                 .groupBy("date_achat", "id_client")
                 .agg(F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_ca"),
                      F.count(F.lit(1)).alias("_n")))
-        self.write(days.withColumn("bucket", _bucket(F.col("id_client"))).repartition("bucket"),
-                   "days", seq, attempt, partition_by=["bucket"])
-        return days
+        path = self.write(days.withColumn("bucket", _bucket(F.col("id_client"))).repartition("bucket", "id_client"),
+                          "days", seq, attempt, partition_by=["bucket"])
+        return self.spark.read.schema(CUSTOMER_DAY).parquet(path)
 
     @staticmethod
     def _contribution(days: DataFrame, clients: DataFrame, sign: int) -> DataFrame:

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 VERSION_PREFIX = "version="
 
@@ -106,9 +105,7 @@ def read_latest(spark: SparkSession, base: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at ``path``, or None when nothing was written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def has_finished_write(spark: SparkSession, pattern: str) -> bool:
+    """Whether a folder that matches the glob ``pattern`` holds a finished write."""
+    fs, marker = _fs(spark, f"{pattern}/_SUCCESS")
+    return bool(fs.globStatus(marker))

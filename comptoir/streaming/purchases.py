@@ -1,19 +1,14 @@
 """Purchase lines as a stream.
 
-Landed purchase lines arrive as files, whole files at a time, in increasing
-landing time.  Every copy of a file carries the same ``landed_at``, so a
-line landed twice is dropped with ``dropDuplicatesWithinWatermark`` on
-(src_file, src_line) under a watermark on the landing time: the state holds
-only the lines of the last hour of landings instead of every line ever seen,
-and nothing is late because landing times never go backwards in the stream.
-
-Progress and state live in a checkpoint folder, so a stopped query resumes
-where it stopped.  The running results are small (one row per day and
-country, per landing day, per month, or a single row) and are kept in
-complete mode; each micro-batch adds the whole result as a new version of
-the result table, which readers switch to, so a replayed batch is harmless.  The clean purchase table is appended
-batch by batch through the file sink, whose commit log gives exactly-once
-output across restarts.
+Landed purchase lines arrive as Parquet files.  A file may land again, whole
+or repaired, days later, and an older file may be listed after newer ones:
+nothing is dropped for lateness, and every line counts once.  Each micro-batch
+is merged into a stored state that knows which lines it holds (see
+:mod:`comptoir.plans.incremental`); a watermark would have to forget them.
+
+Progress lives in the stream's checkpoint folder and the lines with their
+partial totals in the state folder, so a stopped query resumes where it
+stopped, and a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -22,11 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from comptoir.functions.dates import parse_date_lenient, period_label
-from comptoir.functions.numbers import parse_amount, parse_integral_id
-from comptoir.functions.text import null_missing_tokens
-from comptoir.operators.cleaning import SILVER_ACHATS_COLUMNS
-from comptoir.plans.warehouse import read_latest, write_version
+from comptoir.functions.dates import period_label
+from comptoir.plans.incremental import IncrementalPurchases, IncrementalTotals
 from comptoir.sources.tables import PURCHASE_FIELDS
 
 LANDED_PURCHASE_SCHEMA = StructType(
@@ -34,125 +26,94 @@ LANDED_PURCHASE_SCHEMA = StructType(
     + [StructField("src_file", StringType()), StructField("src_line", LongType()),
        StructField("landed_at", TimestampNTZType())])
 
-DEDUP_DELAY = "1 hour"
+FILES_PER_BATCH = 100
 LATE_AFTER_DAYS = 35  # a line is late when it lands more than this many days after its date
 
 
-def read_landed_purchases(spark: SparkSession, landing_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Landed purchase lines as a stream: the Parquet files in the folders
-    under ``landing_dir``, oldest first, ``files_per_batch`` per micro-batch."""
-    return (spark.readStream.schema(LANDED_PURCHASE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{landing_dir.rstrip('/')}/*/*.parquet"))
-
-
-def clean_stream(lines: DataFrame) -> DataFrame:
-    """Silver cleaning of streamed lines, each distinct line once."""
-    t = null_missing_tokens(lines, PURCHASE_FIELDS)
-    typed = t.select(
-        "src_file", "src_line", F.col("landed_at").cast("timestamp").alias("_landed"),
-        "landed_at",
-        parse_integral_id(F.col("id_achat")).alias("id_achat"),
-        parse_integral_id(F.col("id_client")).alias("id_client"),
-        parse_date_lenient(F.col("date_achat")).alias("date_achat"),
-        parse_amount(F.col("montant")).alias("montant"),
-        F.col("produit"))
-    return (typed.where(F.col("id_achat").isNotNull())
-            .withWatermark("_landed", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["src_file", "src_line"]))
-
-
-def _run(query_builder, checkpoint: str):
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(
-        availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
-def _replace_result(path: str):
-    """Write each micro-batch's complete result as a new version of the
-    result table at ``path``; a replayed batch adds the same rows again."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, path)
-    return write
-
-
-def run_silver_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                      checkpoint: str) -> DataFrame:
-    """Append clean purchase lines to the silver table at ``out_dir`` as
-    files land; returns the silver table."""
-    clean = clean_stream(read_landed_purchases(spark, landing_dir)).select(*SILVER_ACHATS_COLUMNS)
-    _run(clean.writeStream.format("parquet").outputMode("append").option("path", out_dir),
-         checkpoint)
-    return spark.read.parquet(out_dir).select(*SILVER_ACHATS_COLUMNS)
+def merge_landed(spark: SparkSession, landing_dir: str, state: IncrementalPurchases | IncrementalTotals,
+                 checkpoint: str, files_per_batch: int) -> None:
+    """Merge all files under ``landing_dir`` that the stream has not read yet
+    into ``state``, oldest first."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        state.apply(batch, f"{checkpoint}#{batch_id}")
+
+    landed = (spark.readStream.schema(LANDED_PURCHASE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(f"{landing_dir.rstrip('/')}/*/*.parquet"))
+    (landed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _exact_total(column: str):
+    return F.coalesce(F.sum(column), F.lit(0)).cast("double")
+
+
+def run_silver_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Append clean purchase lines to the silver state at ``out_dir`` as files
+    land; returns the silver table."""
+    state = IncrementalPurchases(spark, out_dir)
+    merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
+    return state.table()
 
 
 def run_revenue_day_country_stream(spark: SparkSession, landing_dir: str, clients: DataFrame,
-                                   out_dir: str, checkpoint: str) -> DataFrame:
-    """Running revenue per day and country, purchases joined to the static
-    clean customers; a purchase counts on its own date however late it
-    lands.  Returns the result after every landed file has been read."""
-    clean = clean_stream(read_landed_purchases(spark, landing_dir))
-    joined = (clean.where(F.col("date_achat").isNotNull())
-              .join(clients.select("id_client", "pays"), "id_client", "inner")
-              .where(F.col("pays").isNotNull()))
-    agg = joined.groupBy("date_achat", "pays").agg(
-        F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_ca"))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(out_dir)),
-         checkpoint)
-    return read_latest(spark, out_dir).select(
-        period_label(F.col("date_achat"), "day").alias("jour"), "pays",
-        F.col("_ca").cast("double").alias("chiffre_affaires"))
-
-
-def run_distribution_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                            checkpoint: str) -> DataFrame:
-    """Running one-row purchase summary: count, total, min and max amount."""
-    clean = clean_stream(read_landed_purchases(spark, landing_dir))
-    agg = clean.agg(
-        F.count(F.lit(1)).alias("total_ventes"),
-        F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_total"),
-        F.min("montant").alias("_min"), F.max("montant").alias("_max"))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(out_dir)),
-         checkpoint)
-    return read_latest(spark, out_dir).select(
-        "total_ventes", F.col("_total").cast("double").alias("total_chiffre_affaires"),
-        F.col("_min").cast("double").alias("min_depense"),
-        F.col("_max").cast("double").alias("max_depense"))
-
-
-def run_late_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                          checkpoint: str) -> DataFrame:
-    """Per landing day (UTC): clean lines landed, lines landed more than 35
-    days after their purchase date, and the largest delay."""
-    clean = clean_stream(read_landed_purchases(spark, landing_dir))
+                                   out_dir: str, checkpoint: str,
+                                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Revenue per day and country; a purchase counts on its own date however
+    late it lands.  Purchases are summed per day and customer before they meet
+    the clean customers, so a customer with very many purchases is one row a day."""
+    def per_customer_day(lines: DataFrame) -> DataFrame:
+        dated = lines.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
+        return dated.groupBy("date_achat", "id_client").agg(F.sum("montant").alias("total"))
+
+    state = IncrementalTotals(spark, out_dir, per_customer_day)
+    merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
+    days = state.partials().groupBy("date_achat", "id_client").agg(F.sum("total").alias("total"))
+    return (days.join(clients.where(F.col("pays").isNotNull()).select("id_client", "pays"), "id_client")
+            .groupBy("date_achat", "pays").agg(_exact_total("total").alias("chiffre_affaires"))
+            .select(period_label(F.col("date_achat"), "day").alias("jour"), "pays", "chiffre_affaires"))
+
+
+def run_distribution_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """One-row purchase summary: count, total, min and max amount."""
+    state = IncrementalTotals(spark, out_dir, lambda lines: lines.agg(
+        F.count(F.lit(1)).alias("n"), F.sum("montant").alias("total"),
+        F.min("montant").alias("low"), F.max("montant").alias("high")))
+    merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
+    return state.partials().agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_ventes"),
+        _exact_total("total").alias("total_chiffre_affaires"),
+        F.min("low").cast("double").alias("min_depense"), F.max("high").cast("double").alias("max_depense"))
+
+
+def run_late_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Per landing day (UTC): clean lines that first landed then, lines landed
+    more than 35 days after their purchase date, and the largest delay."""
     delay = F.datediff(F.to_date("landed_at"), F.col("date_achat"))
-    agg = clean.groupBy(F.to_date("landed_at").alias("jour_arrivee")).agg(
-        F.count(F.lit(1)).alias("nb_lignes"),
-        F.count(F.when(delay > LATE_AFTER_DAYS, True)).alias("nb_tardives"),
-        F.max(delay).alias("retard_max"))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(out_dir)),
-         checkpoint)
-    return read_latest(spark, out_dir).select("jour_arrivee", "nb_lignes", "nb_tardives",
-                                              "retard_max")
-
-
-def run_monthly_on_time_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                               checkpoint: str) -> DataFrame:
+    state = IncrementalTotals(spark, out_dir, lambda lines: lines.groupBy(
+        F.to_date("landed_at").alias("jour_arrivee")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(delay > LATE_AFTER_DAYS, True)).alias("late"),
+        F.max(delay).alias("longest")))
+    merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
+    return state.partials().groupBy("jour_arrivee").agg(
+        F.sum("n").alias("nb_lignes"), F.sum("late").alias("nb_tardives"), F.max("longest").alias("retard_max"))
+
+
+def run_monthly_on_time_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per purchase month: revenue of lines landed before the first day of
-    the second following month, and the count of lines landed after it."""
-    clean = clean_stream(read_landed_purchases(spark, landing_dir)).where(
-        F.col("date_achat").isNotNull())
+    the second following month, and the count of lines landed after it.
+
+    That day closes a month: lines that land later only raise the count, and no
+    running total has to stay open for them."""
     month = F.trunc("date_achat", "month")
-    deadline = F.add_months(month, 2).cast("timestamp_ntz")
-    on_time = F.col("landed_at") < deadline
-    agg = clean.groupBy(month.alias("_mois")).agg(
-        F.coalesce(F.sum(F.when(on_time, F.col("montant"))),
-                   F.lit(0).cast("decimal(28,2)")).alias("_ca"),
-        F.count(F.when(~on_time, True)).alias("nb_tardives"))
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(out_dir)),
-         checkpoint)
-    return read_latest(spark, out_dir).select(
-        period_label(F.col("_mois"), "month").alias("mois"),
-        F.col("_ca").cast("double").alias("chiffre_affaires"), "nb_tardives")
+    on_time = F.col("landed_at") < F.add_months(month, 2).cast("timestamp_ntz")
+    state = IncrementalTotals(spark, out_dir, lambda lines: lines.where(F.col("date_achat").isNotNull())
+                              .groupBy(month.alias("month")).agg(
+        F.sum(F.when(on_time, F.col("montant"))).alias("total"), F.count(F.when(~on_time, True)).alias("late")))
+    merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
+    return (state.partials().groupBy("month")
+            .agg(_exact_total("total").alias("chiffre_affaires"), F.sum("late").alias("nb_tardives"))
+            .select(period_label(F.col("month"), "month").alias("mois"), "chiffre_affaires", "nb_tardives"))

@@ -14,6 +14,7 @@ from comptoir.operators.quality import amount_outliers
 from comptoir.plans import kpis
 from comptoir.plans.incremental import IncrementalPurchases
 from comptoir.session import new_run_dir
+from comptoir.streaming import purchases
 
 LINES = ("id_achat string, id_client string, date_achat string, montant string, produit string, "
          "src_file string, src_line long")
@@ -69,3 +70,32 @@ def test_line_break_after_a_date_is_not_a_date(spark):
     row = spark.createDataFrame([("2024-01-01\n", "2024-01-01")], "bad string, good string").select(
         parse_date_lenient(F.col("bad")), parse_date_lenient(F.col("good"))).first()
     assert row[0] is None and str(row[1]) == "2024-01-01"
+
+
+def test_stream_takes_files_in_any_order_and_again(spark, tmp_path):
+    def land(folder: str, file: str, numbers: range, day: int) -> None:
+        rows = [(str(n), "7", "2024-03-01 10:00:00", "5.00", "Tasse", file, n + 1, dt.datetime(2024, 3, day))
+                for n in numbers]
+        landed = spark.createDataFrame(rows, LINES + ", landed_at timestamp_ntz")
+        landed.coalesce(1).write.parquet(f"{tmp_path}/landing/{folder}")
+
+    def totals():
+        return tuple(purchases.run_distribution_stream(
+            spark, f"{tmp_path}/landing", f"{tmp_path}/state", f"{tmp_path}/progress", files_per_batch=1).first())
+
+    land("new", "achats/b.csv", range(1, 4), 20)
+    assert totals() == (3, 15.0, 5.0, 5.0)
+    land("cut short, and older", "achats/a.csv", range(1, 3), 2)
+    land("whole again", "achats/a.csv", range(1, 6), 25)
+    land("replayed", "achats/b.csv", range(1, 4), 28)
+    assert totals() == (8, 40.0, 5.0, 5.0)
+    assert totals() == (8, 40.0, 5.0, 5.0)
+
+
+def test_month_closes_on_its_deadline(spark, tmp_path):
+    # A January purchase must land before 1 March.
+    for folder, line, landed in (("a", 2, dt.datetime(2024, 2, 29, 23)), ("b", 3, dt.datetime(2024, 3, 1))):
+        row = (str(line), "7", "2024-01-10", "5.00", "Tasse", "achats/a.csv", line, landed)
+        spark.createDataFrame([row], LINES + ", landed_at timestamp_ntz").write.parquet(f"{tmp_path}/landing/{folder}")
+    got = purchases.run_monthly_on_time_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/state", f"{tmp_path}/progress")
+    assert [tuple(r) for r in got.collect()] == [("2024-01", 5.0, 1)]
