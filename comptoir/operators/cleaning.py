@@ -47,17 +47,6 @@ def first_in_file_order(df: DataFrame, key: str, order: tuple[str, ...] = LINE_K
 
 # --- purchases ---------------------------------------------------------------
 
-def by_line(lines: DataFrame) -> DataFrame:
-    """Hash-partition landed lines on (src_file, src_line) before parsing.
-
-    Removing lines landed twice needs this shuffle anyway; doing it first
-    lets the per-field parsing run in parallel after it even when the input
-    arrives in few large splits, and the de-duplication then reuses the
-    partitioning instead of shuffling again.
-    """
-    return lines.repartition(*LINE_KEY)
-
-
 def purchase_line_table(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct landed purchase line: the text of each field after
     token handling (``*_txt``), the parsed fields, and ``reason``, the first
@@ -66,10 +55,9 @@ def purchase_line_table(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
     Silver purchases, the quarantine list and the unreadable-date list are
     all filters of this table, so a job that writes the three parses the raw
-    text once.  A query that needs a few columns reads only those: unused
-    columns are pruned before the shuffle.
+    text once.  Only typed and short columns that a query needs are shuffled.
     """
-    t = null_missing_tokens(by_line(lines), PURCHASE_FIELDS)
+    t = null_missing_tokens(lines, PURCHASE_FIELDS)
     parsed = t.select(
         *LINE_KEY, *keep,
         *[F.col(c).alias(f"{c}_txt") for c in PURCHASE_FIELDS],
@@ -111,7 +99,7 @@ def silver_achats(lines: DataFrame, keep: tuple[str, ...] = (), strict: bool = F
     line without a readable purchase id is dropped); with ``strict`` the
     query fails on the first such value instead, naming its file and line.
     """
-    t = null_missing_tokens(by_line(lines), PURCHASE_FIELDS)
+    t = null_missing_tokens(lines, PURCHASE_FIELDS)
     if strict:
         unreadable = (
             (F.col("id_achat").isNotNull() & parse_integral_id(F.col("id_achat")).isNull())
@@ -181,7 +169,7 @@ def silver_clients(lines: DataFrame) -> DataFrame:
 def client_line_table(lines: DataFrame) -> DataFrame:
     """One row per distinct landed customer line after token handling, with
     the parsed id and a ``blank`` flag."""
-    t = null_missing_tokens(by_line(lines.select(*LINE_KEY, *CLIENT_FIELDS)), CLIENT_FIELDS)
+    t = null_missing_tokens(lines.select(*LINE_KEY, *CLIENT_FIELDS), CLIENT_FIELDS)
     return (t.withColumn("blank", all_null(CLIENT_FIELDS))
             .withColumn("id_client", parse_integral_id(F.col("id_client")))
             .dropDuplicates(list(LINE_KEY)))

@@ -113,26 +113,29 @@ def distribution_global(achats: DataFrame) -> DataFrame:
         F.max("montant").cast("double").alias("max_depense"))
 
 
-def revenue_reconciliation(base: DataFrame) -> DataFrame:
+def _roll_up(daily: DataFrame, *keys: str) -> DataFrame:
+    """Daily revenue ``_ca`` summed to the periods of every grain."""
+    periods = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), period_start(F.col("jour"), g).alias("_start"))
+                                  for g in GRAINS])).alias("_p")
+    return (daily.select(periods, "_ca", *keys)
+            .groupBy(F.col("_p.grain").alias("grain"), F.col("_p._start").alias("_start"), *keys)
+            .agg(F.sum("_ca").alias("_ca")))
+
+
+def revenue_reconciliation(achats: DataFrame, base: DataFrame) -> DataFrame:
     """Per grain: total of the period table, total of the period-by-country
     table, revenue without a country and the gap, all from exact sums.
 
-    The day-by-country aggregate is expanded once to every grain, rolled up to
-    (grain, period, country) and then to (grain, period); the totals are the
-    sums of those tables, so a faulty roll-up shows as a non-zero gap.
+    The period side is summed from the purchases alone, the country side from
+    the day-by-country aggregate ``base``: a purchase that the join with
+    customers lost or repeated, or a faulty roll-up, shows as a gap.
     """
-    expanded = base.select(
-        F.explode(F.array(*[F.struct(F.lit(g).alias("grain"),
-                                     period_start(F.col("jour"), g).alias("_start"))
-                            for g in GRAINS])).alias("_p"),
-        "pays", "chiffre_affaires")
-    by_country = (expanded.groupBy(F.col("_p.grain").alias("grain"),
-                                   F.col("_p._start").alias("_start"), "pays")
-                  .agg(F.sum("chiffre_affaires").alias("_ca")))
-    by_period = by_country.groupBy("grain", "_start").agg(F.sum("_ca").alias("_ca"))
-    stacked = by_country.select(
-        "grain", F.when(F.col("pays").isNull(), "sans_pays").otherwise("pays").alias("_kind"),
-        "_ca").unionByName(by_period.select("grain", F.lit("periodes").alias("_kind"), "_ca"))
+    daily = (achats.where(F.col("date_achat").isNotNull())
+             .groupBy(F.col("date_achat").alias("jour")).agg(F.sum("montant").alias("_ca")))
+    by_country = _roll_up(base.withColumnRenamed("chiffre_affaires", "_ca"), "pays")
+    kind = F.when(F.col("pays").isNull(), "sans_pays").otherwise("pays")
+    stacked = (by_country.select("grain", kind.alias("_kind"), "_ca")
+               .unionByName(_roll_up(daily).select("grain", F.lit("periodes").alias("_kind"), "_ca")))
     sums = stacked.groupBy("grain").agg(*[
         F.coalesce(F.sum(F.when(F.col("_kind") == k, F.col("_ca"))), _zero()).alias(k)
         for k in ("periodes", "pays", "sans_pays")])

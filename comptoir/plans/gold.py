@@ -9,12 +9,14 @@ other twelve are built on request.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import GRAINS, REVENUE_PERIOD_COLUMN
 from comptoir.operators import customers, growth, revenue
-from comptoir.plans.silver_job import read_silver
+from comptoir.plans.silver_job import landed_until, read_silver
 from comptoir.plans.warehouse import Warehouse, read_latest, write_version
 
 SAVED_TABLES = (
@@ -23,6 +25,12 @@ SAVED_TABLES = (
 )
 
 BASE_TABLE = "_revenue_day_country"
+BUILD_LOG = "_build_log"
+
+
+# Saved tables that come from one silver table alone; the others need both.
+CUSTOMER_TABLES = ("clients_by_year_country", "clients_growth_by_year")
+PURCHASE_TABLES = ("ca_growth_by_year", "distribution_global")
 
 
 class DataQualityError(RuntimeError):
@@ -50,9 +58,13 @@ def gold_tables(achats: DataFrame, clients: DataFrame, base: DataFrame) -> dict[
     return tables
 
 
-def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True) -> DataFrame:
-    """Build the KPI tables from the silver tables of ``wh`` and save the
-    served ones.  Returns one row per saved table with its row count.
+def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True, built_at: datetime | None = None,
+               saved: tuple[str, ...] = SAVED_TABLES) -> DataFrame:
+    """Build the KPI tables from the silver tables of ``wh`` and save those
+    named by ``saved``.  Returns one row per saved table with its row count.
+
+    ``built_at`` (default: now) is stored with the tables in the build log, from
+    which publishing takes it: see :func:`read_build_log`.
 
     With ``strict``, the build stops when silver recorded purchase dates it
     could not read.  It always stops when period totals and country totals
@@ -68,20 +80,33 @@ def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True) -> DataF
     base = spark.read.parquet(
         write_version(revenue.revenue_day_country(achats, clients), wh.gold(BASE_TABLE)))
 
-    gaps = revenue.revenue_reconciliation(base).where(F.col("ecart") != 0.0)
+    gaps = revenue.revenue_reconciliation(achats, base).where(F.col("ecart") != 0.0)
     if gaps.limit(1).count() > 0:
         raise DataQualityError("revenue tables do not reconcile")
 
     tables = gold_tables(achats, clients, base)
     counts = []
-    for name in SAVED_TABLES:
+    for name in saved:
         path = write_version(tables[name], wh.gold(name))
         counts.append(spark.read.parquet(path).select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("nb_lignes")))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out
+    stamp = F.lit(built_at or datetime.now(timezone.utc)).cast("timestamp")
+    achats_at, clients_at = (F.lit(landed_until(spark, wh, t)).cast("timestamp") for t in ("achats", "clients"))
+    until = (F.when(F.col("table_name").isin(*CUSTOMER_TABLES), clients_at)
+             .when(F.col("table_name").isin(*PURCHASE_TABLES), achats_at)
+             .otherwise(F.greatest(achats_at, clients_at)))
+    write_version(out.select("table_name", stamp.alias("built_at"), "nb_lignes", until.alias("donnees_au")),
+                  wh.gold(BUILD_LOG))
+    return read_build_log(spark, wh).select("table_name", "nb_lignes")
+
+
+def read_build_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Per table of the latest gold build: when it was built, its rows and the
+    latest landing time of the lines behind it (null, if unknown)."""
+    return read_latest(spark, wh.gold(BUILD_LOG))
 
 
 def read_gold(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:

@@ -123,8 +123,8 @@ def distribution_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period totals against country totals plus no-country revenue, per grain."""
-    base = revenue.revenue_day_country(_achats(spark, data_dir), _clients(spark, data_dir))
-    return revenue.revenue_reconciliation(base)
+    achats = _achats(spark, data_dir)
+    return revenue.revenue_reconciliation(achats, revenue.revenue_day_country(achats, _clients(spark, data_dir)))
 
 
 def revenue_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType, TimestampType)
 
 from comptoir.functions.documents import JSON_OPTIONS, document_text, to_documents
-from comptoir.plans.gold import SAVED_TABLES, read_gold
+from comptoir.plans.gold import SAVED_TABLES, read_build_log, read_gold
 from comptoir.plans.warehouse import Warehouse, read_latest, write_version
 
 _STR, _DBL, _LONG, _TS = StringType(), DoubleType(), LongType(), TimestampType()
@@ -63,14 +63,17 @@ def publish(spark: SparkSession, wh: Warehouse, as_of: datetime | None = None,
     """Publish the saved gold tables of ``wh``; returns the metadata rows.
 
     ``as_of`` stamps every document (default: now); ``gold_built_at`` is the
-    time the gold tables were built, from which the refresh lag is measured.
+    time the gold tables were built, from which the refresh lag is measured
+    (default: the time in the build log).
     """
+    if gold_built_at is None:
+        gold_built_at = read_build_log(spark, wh).first().built_at.astimezone(timezone.utc)
     as_of = utc(as_of or datetime.now(timezone.utc))
     stamp = F.lit(as_of).cast("timestamp")
     for name in collections:
         gold = read_gold(spark, wh, name).select(*[n for n, _ in COLLECTION_FIELDS[name]])
         write_version(to_documents(gold, name, stamp), wh.published(name), "json", JSON_OPTIONS)
-    meta = refresh_metadata(spark, wh, gold_built_at or as_of, as_of, collections)
+    meta = refresh_metadata(spark, wh, gold_built_at, as_of, collections)
     write_version(meta, wh.metadata, "json", JSON_OPTIONS)
     return read_metadata(spark, wh)
 

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comptoir.operators import cleaning
 from comptoir.operators.cleaning import SILVER_ACHATS_COLUMNS
 from comptoir.operators.cleaning import SILVER_ACHATS_SQL
 from comptoir.operators.customers import CLIENTS_BY_YEAR_COUNTRY_SQL
@@ -20,7 +21,7 @@ from comptoir.operators.growth import CA_GROWTH_BY_YEAR_SQL, CLIENTS_GROWTH_BY_Y
 from comptoir.operators.revenue import (CA_BY_DAY_COUNTRY_SQL, CA_BY_MONTH_COUNTRY_SQL,
                                         CA_BY_YEAR_COUNTRY_SQL, DISTRIBUTION_GLOBAL_SQL)
 from comptoir.plans import serving
-from comptoir.plans.gold import build_gold
+from comptoir.plans.gold import SAVED_TABLES, build_gold, read_build_log
 from comptoir.plans.publish import published_documents, publish, read_metadata
 from comptoir.plans.silver_job import build_silver, read_silver
 from comptoir.plans.warehouse import Warehouse, new_version_path
@@ -31,25 +32,33 @@ from comptoir.sources.tables import PURCHASE_FIELDS, client_lines, purchase_line
 PUBLISHED_AT = datetime(2026, 3, 1, 0, 0, tzinfo=timezone.utc)
 GOLD_BUILT_AT = datetime(2026, 3, 1, 0, 0, tzinfo=timezone.utc)
 METADATA_AS_OF = datetime(2026, 3, 1, 0, 5, tzinfo=timezone.utc)
+LOGGED_BUILD = datetime(2026, 9, 1, 0, 0, tzinfo=timezone.utc)
 
 
-def _silver_gold(spark: SparkSession, data_dir: str, job: str) -> tuple[Warehouse, DataFrame]:
+def _published(spark: SparkSession, data_dir: str, job: str, as_of: datetime, built_at: datetime,
+               collections: tuple[str, ...] = SAVED_TABLES) -> Warehouse:
+    """A fresh warehouse with the published ``collections`` and what they need."""
     wh = Warehouse(new_run_dir(spark, job))
-    build_silver(spark, wh, purchase_lines(spark, data_dir), client_lines(spark, data_dir))
-    summary = build_gold(spark, wh, strict=False)
-    return wh, summary
-
-
-def _published(spark, data_dir, job, as_of, built_at) -> Warehouse:
-    wh, _ = _silver_gold(spark, data_dir, job)
-    publish(spark, wh, as_of=as_of, gold_built_at=built_at)
+    build_silver(spark, wh, purchase_lines(spark, data_dir), client_lines(spark, data_dir), checks=False)
+    build_gold(spark, wh, strict=False, built_at=built_at, saved=collections)
+    publish(spark, wh, as_of=as_of, collections=collections)
     return wh
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver then gold; one row per saved gold table with its row count."""
-    _, summary = _silver_gold(spark, data_dir, "gold-refresh")
-    return summary
+    wh = Warehouse(new_run_dir(spark, "gold-refresh"))
+    build_silver(spark, wh, purchase_lines(spark, data_dir), client_lines(spark, data_dir))
+    return build_gold(spark, wh, strict=False)
+
+
+def gold_build_log(spark: SparkSession, data_dir: str, built_at: datetime = LOGGED_BUILD) -> DataFrame:
+    """Silver then gold; when each saved table was built and how fresh its lines were."""
+    wh = Warehouse(new_run_dir(spark, "gold-build-log"))
+    build_silver(spark, wh, purchase_lines(spark, data_dir, with_landing=True),
+                 client_lines(spark, data_dir, with_landing=True), checks=False)
+    build_gold(spark, wh, strict=False, built_at=built_at)
+    return read_build_log(spark, wh)
 
 
 def publish_refresh(spark: SparkSession, data_dir: str,
@@ -70,33 +79,35 @@ def refresh_metadata(spark: SparkSession, data_dir: str,
 def metadata_lookup(spark: SparkSession, data_dir: str,
                     table_name: str = "ca_by_month_country") -> DataFrame:
     """The metadata row of one table, or nothing for an unknown name."""
-    wh = _published(spark, data_dir, "metadata-lookup", METADATA_AS_OF, GOLD_BUILT_AT)
+    known = (table_name,) if table_name in SAVED_TABLES else SAVED_TABLES
+    wh = _published(spark, data_dir, "metadata-lookup", METADATA_AS_OF, GOLD_BUILT_AT, known)
     return serving.metadata_lookup(spark, wh, table_name)
 
 
 def ca_for_country(spark: SparkSession, data_dir: str, pays: str = "Austria") -> DataFrame:
     """Yearly revenue of one country from the served table."""
-    wh = _published(spark, data_dir, "ca-for-country", PUBLISHED_AT, PUBLISHED_AT)
+    wh = _published(spark, data_dir, "ca-for-country", PUBLISHED_AT, PUBLISHED_AT, ("ca_by_year_country",))
     return serving.ca_for_country(spark, wh, pays)
 
 
 def served_ca_by_grain(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
     """Country revenue documents at the chosen grain."""
-    wh = _published(spark, data_dir, "served-ca", PUBLISHED_AT, PUBLISHED_AT)
+    wh = _published(spark, data_dir, "served-ca", PUBLISHED_AT, PUBLISHED_AT,
+                    (serving.country_revenue_collection(grain),))
     return serving.served_ca_by_grain(spark, wh, grain)
 
 
 def served_scan(spark: SparkSession, data_dir: str,
                 collection: str = "ca_by_month_country") -> DataFrame:
     """All documents of one published collection."""
-    wh = _published(spark, data_dir, "served-scan", PUBLISHED_AT, PUBLISHED_AT)
+    wh = _published(spark, data_dir, "served-scan", PUBLISHED_AT, PUBLISHED_AT, (collection,))
     return serving.served_scan(spark, wh, collection)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver purchases written as CSV and read back as text."""
     wh = Warehouse(new_run_dir(spark, "csv-export"))
-    build_silver(spark, wh, purchase_lines(spark, data_dir), client_lines(spark, data_dir))
+    cleaning.silver_achats(purchase_lines(spark, data_dir)).write.parquet(new_version_path(wh.silver("achats")))
     path = export_silver_achats(spark, wh)
     return read_csv_text(spark, path, PURCHASE_FIELDS)
 
@@ -135,6 +146,15 @@ SELECT t AS "table", n AS nb_documents, TIMESTAMP '2026-03-01 00:05:00' AS last_
        TIMESTAMP '2026-03-01 00:00:00' AS gold_built_at, CAST(300.0 AS DOUBLE) AS refresh_lag_s
 FROM ({_SAVED_COUNTS_SQL}) c"""
 
+# Latest landing time of the lines behind each saved table.
+GOLD_BUILD_LOG_SQL = f"""
+SELECT t AS table_name, TIMESTAMP '2026-09-01 00:00:00' AS built_at, n AS nb_lignes,
+       CASE WHEN t IN ('clients_by_year_country', 'clients_growth_by_year') THEN c.ts
+            WHEN t IN ('ca_growth_by_year', 'distribution_global') THEN a.ts
+            ELSE GREATEST(a.ts, c.ts) END AS donnees_au
+FROM ({_SAVED_COUNTS_SQL}) s, (SELECT MAX(landed_at) AS ts FROM achats_csv) a,
+     (SELECT MAX(landed_at) AS ts FROM clients_csv) c"""
+
 METADATA_LOOKUP_SQL = f"""
 SELECT * FROM ({REFRESH_METADATA_SQL}) m WHERE "table" = 'ca_by_month_country'"""
 

@@ -26,12 +26,16 @@ def served_scan(spark: SparkSession, wh: Warehouse, collection: str,
     return served_order(docs) if ordered else docs
 
 
+def country_revenue_collection(grain: str) -> str:
+    if grain not in SERVED_GRAINS:
+        raise ValueError(f"grain must be one of {sorted(SERVED_GRAINS)}, not {grain!r}")
+    return SERVED_GRAINS[grain]
+
+
 def served_ca_by_grain(spark: SparkSession, wh: Warehouse, grain: str,
                        ordered: bool = False) -> DataFrame:
     """Country revenue documents at ``grain`` (year, month or day)."""
-    if grain not in SERVED_GRAINS:
-        raise ValueError(f"grain must be one of {sorted(SERVED_GRAINS)}, not {grain!r}")
-    collection = SERVED_GRAINS[grain]
+    collection = country_revenue_collection(grain)
     fields = [n for n, _ in COLLECTION_FIELDS[collection]]
     docs = read_collection(spark, wh, collection).select(*fields, "last_updated")
     return served_order(docs) if ordered else docs

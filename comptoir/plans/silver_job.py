@@ -9,42 +9,46 @@ which a strict gold build refuses to run over.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.operators import cleaning
 from comptoir.plans.warehouse import Warehouse, read_latest, write_version
+from comptoir.session import materialize
+
+FRESHNESS = "_landed_until"
 
 
 def build_silver(spark: SparkSession, wh: Warehouse, purchase_lines: DataFrame,
-                 client_lines: DataFrame) -> DataFrame:
+                 client_lines: DataFrame, checks: bool = True) -> DataFrame:
     """Clean both line tables into ``wh``'s silver layer; returns the row
     count of each table written.
 
-    The parsed line tables and the first-wins passes feed several outputs,
-    so they are persisted for the duration of the job (memory, then local
-    disk); a lost executor's share is recomputed from the lineage.
+    The parsed lines feed several outputs.  They are written once to the shared
+    folder and read from there, so no executor has to hold them.  Without
+    ``checks`` only ``achats`` and ``clients`` are written, straight from the lines.
     """
-    purchases = cleaning.purchase_line_table(purchase_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    clients = cleaning.client_line_table(client_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    by_id, by_email = cleaning.client_passes(clients)
-    by_id = by_id.persist(StorageLevel.MEMORY_AND_DISK)
-    by_email = by_email.persist(StorageLevel.MEMORY_AND_DISK)
-    outputs = {
-        "achats": cleaning.silver_from_line_table(purchases),
-        "clients": cleaning.finish_clients(by_email),
-        "quarantine_achats": cleaning.quarantine_from_line_table(purchases),
-        "quarantine_clients": cleaning.quarantine_from_client_passes(clients, by_id, by_email),
-        "date_rejects": cleaning.date_rejects_from_line_table(purchases),
-    }
-    written = {}
-    try:
-        for name, df in outputs.items():
-            written[name] = write_version(df, wh.silver(name))
-    finally:
-        for df in (purchases, clients, by_id, by_email):
-            df.unpersist()
+    if checks:
+        purchases = materialize(cleaning.purchase_line_table(purchase_lines), "purchase-lines")
+        clients = materialize(cleaning.client_line_table(client_lines), "client-lines")
+        by_id, by_email = cleaning.client_passes(clients)
+        by_id, by_email = materialize(by_id, "clients-by-id"), materialize(by_email, "clients-by-email")
+        outputs = {
+            "achats": cleaning.silver_from_line_table(purchases),
+            "clients": cleaning.finish_clients(by_email),
+            "quarantine_achats": cleaning.quarantine_from_line_table(purchases),
+            "quarantine_clients": cleaning.quarantine_from_client_passes(clients, by_id, by_email),
+            "date_rejects": cleaning.date_rejects_from_line_table(purchases),
+        }
+    else:
+        outputs = {"achats": cleaning.silver_achats(purchase_lines), "clients": cleaning.silver_clients(client_lines)}
+    written = {name: write_version(df, wh.silver(name)) for name, df in outputs.items()}
+    landed = [lines.agg(F.lit(name).alias("table_name"), (F.max("landed_at") if "landed_at" in lines.columns
+                                                          else F.lit(None)).cast("timestamp").alias("landed_until"))
+              for name, lines in (("achats", purchase_lines), ("clients", client_lines))]
+    write_version(landed[0].unionByName(landed[1]), wh.silver(FRESHNESS))
     counts = [spark.read.parquet(path).select(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("nb_lignes"))
         for name, path in written.items()]
@@ -54,6 +58,11 @@ def build_silver(spark: SparkSession, wh: Warehouse, purchase_lines: DataFrame,
     return out
 
 
+def landed_until(spark: SparkSession, wh: Warehouse, name: str) -> datetime | None:
+    """The latest landing time among all lines behind silver table ``name``."""
+    return read_silver(spark, wh, FRESHNESS).where(F.col("table_name") == name).first().landed_until
+
+
 def read_silver(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     """The current version of silver table ``name``."""
     return read_latest(spark, wh.silver(name))

@@ -35,9 +35,16 @@ def client_lines(spark: SparkSession, data_dir: str, with_landing: bool = False)
 
 
 def purchase_lines(spark: SparkSession, data_dir: str, with_landing: bool = False) -> DataFrame:
-    """Landed purchase file lines: five text fields plus file and line."""
+    """Landed purchase file lines: five text fields plus file and line.
+
+    Lines are parsed where they are read.  Only a scan with fewer splits than
+    the cluster has cores is first dealt out by line, so that all cores parse.
+    """
     cols = PURCHASE_FIELDS + (LINE_FIELDS if with_landing else LINE_FIELDS[:2])
-    return read_table(spark, data_dir, PURCHASE_LINES, cols)
+    lines = read_table(spark, data_dir, PURCHASE_LINES, cols)
+    if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return lines.repartition("src_file", "src_line")
+    return lines
 
 
 def source_objects(spark: SparkSession, data_dir: str) -> DataFrame:

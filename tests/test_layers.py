@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from comptoir.operators import revenue
 from comptoir.plans import refresh
 from comptoir.plans.gold import DataQualityError, build_gold
 from comptoir.plans.publish import publish, published_documents
@@ -19,6 +20,7 @@ from tests.conftest import assert_same_rows, duck
 SQL_CASES = [
     (refresh.gold_refresh, refresh.GOLD_REFRESH_SQL),
     (refresh.refresh_metadata, refresh.REFRESH_METADATA_SQL),
+    (refresh.gold_build_log, refresh.GOLD_BUILD_LOG_SQL),
     (refresh.metadata_lookup, refresh.METADATA_LOOKUP_SQL),
     (refresh.ca_for_country, refresh.CA_FOR_COUNTRY_SQL),
     (refresh.served_ca_by_grain, refresh.SERVED_CA_BY_GRAIN_SQL),
@@ -123,3 +125,20 @@ def test_served_reads_switch_to_the_newest_publish(spark, sf0001):
     stamps = {r.last_updated.month
               for r in serving.served_ca_by_grain(spark, wh, "month").collect()}
     assert stamps == {2}
+
+
+def test_gold_build_stops_when_the_country_side_loses_revenue(spark, sf0001, monkeypatch):
+    wh = Warehouse(tempfile.mkdtemp(prefix="comptoir-gap-"))
+    build_silver(spark, wh, purchase_lines(spark, sf0001), client_lines(spark, sf0001), checks=False)
+    whole = revenue.revenue_day_country
+    monkeypatch.setattr(revenue, "revenue_day_country", lambda a, c: whole(a, c).where("pays IS NOT NULL"))
+    with pytest.raises(DataQualityError):
+        build_gold(spark, wh, strict=False)
+
+
+def test_metadata_takes_the_build_time_from_the_log(spark, sf0001):
+    wh = Warehouse(tempfile.mkdtemp(prefix="comptoir-lag-"))
+    build_silver(spark, wh, purchase_lines(spark, sf0001), client_lines(spark, sf0001), checks=False)
+    build_gold(spark, wh, strict=False, built_at=datetime(2026, 1, 1, tzinfo=timezone.utc), saved=("ca_by_year_country",))
+    meta = publish(spark, wh, as_of=datetime(2026, 1, 1, 1, tzinfo=timezone.utc), collections=("ca_by_year_country",))
+    assert [r.refresh_lag_s for r in meta.collect()] == [3600.0]
