@@ -271,7 +271,7 @@ class IncrementalDailyCountryRevenue(_PurchaseState):
                 .groupBy("date_achat", "id_client")
                 .agg(F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_ca"),
                      F.count(F.lit(1)).alias("_n")))
-        path = self.write(days.withColumn("bucket", _bucket(F.col("id_client"))).repartition("bucket", "id_client"),
+        path = self.write(days.withColumn("bucket", _bucket(F.col("id_client"))).repartition("bucket"),
                           "days", seq, attempt, partition_by=["bucket"])
         return self.spark.read.schema(CUSTOMER_DAY).parquet(path)
 
