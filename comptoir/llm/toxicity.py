@@ -16,6 +16,11 @@ probability.
 Letters are folded to 32 symbols, hence a model has at most 32^5 entries
 whatever the corpus; that bounds what is collected and broadcast.  Counts cover
 every labelled training document.
+
+To be counted, a text must meet its label, hence a shuffle.  A bitmap of hashed
+label keys, of fixed size, first drops most texts that have no label.  Different
+keys can share a bit, so the join still decides; the more labels there are, the
+more texts pass for nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.bytetext import Slab, slabs, squeezed
@@ -37,6 +42,9 @@ DISCOUNT = 0.75
 WINDOW = 16
 # Scored training documents of each class that the logistic curve is fitted on.
 CALIBRATION_ROWS = 20_000
+# Size of the bitmap of labelled keys, in bits (8 MB), and of the pieces it is built in.
+KEY_BITS = 1 << 26
+PIECE_BITS = 1 << 15
 
 # a-z (either case) are 1-26, bytes of non-ASCII letters 27-31, the rest separates.
 FOLDED = np.zeros(256, np.uint8)
@@ -55,14 +63,38 @@ def sequences(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return keys, left >= ORDER
 
 
-def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed for the join with their labels, where whole texts are shuffled."""
-    codec = pa.Codec("zstd", compression_level=3)
-    for batch in batches:
-        texts = batch.column("_text").to_pylist()
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("_key"), pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
-             pa.array([len(t) for t in texts], pa.int64())], ["_key", "_packed", "_size"])
+def key_bit(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BITS))
+
+
+def labelled_bits(labelled: DataFrame) -> np.ndarray:
+    """The bitmap in which the bit of every labelled key is set."""
+    pieces = (labelled.select(key_bit("_key").alias("bit"))
+              .groupBy(F.floor(F.col("bit") / PIECE_BITS).alias("piece"))
+              .agg(F.bitmap_construct_agg(F.col("bit") % PIECE_BITS).alias("bits")))
+    bitmap = np.zeros((KEY_BITS // PIECE_BITS, PIECE_BITS // 8), np.uint8)
+    for piece, bits in pieces.collect():
+        bitmap[piece] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def packed_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Texts that may have a label, compressed for the join with it."""
+    shared = docs.sparkSession.sparkContext.broadcast(labelled_bits(labelled))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=3)
+        for batch in batches:
+            bit = np.asarray(batch.column("_bit"))
+            batch = batch.filter(pa.array((shared.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+            texts = batch.column("_text").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_key"), pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
+                 pa.array([len(t) for t in texts], pa.int64())], ["_key", "_packed", "_size"])
+
+    kind = docs.schema["_key"].dataType.simpleString()
+    return (docs.select("_key", "_text", key_bit("_key").alias("_bit"))
+            .mapInArrow(pack, f"_key {kind}, _packed binary, _size long"))
 
 
 def unpacked_texts(batch: pa.RecordBatch) -> pa.Array:
@@ -175,12 +207,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     have no evidence and get the score of evidence zero.  Without labelled rows of both
     classes every document gets the label seen (0.5, if there is none).
     """
+    kind = docs.schema[key].dataType.simpleString()
     labelled = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-                .groupBy(F.col(key).alias("_key")).agg((F.max(label) > 0).cast("int").alias("_toxic")))
+                .groupBy(F.col(key).cast(kind).alias("_key")).agg((F.max(label) > 0).cast("int").alias("_toxic")))
     texts = docs.select(F.col(key).alias("_key"), text_bytes(text).alias("_text"))
-    kind = docs.schema[key].dataType.simpleString()
-    packed = texts.mapInArrow(packed_texts, f"_key {kind}, _packed binary, _size long")
-    model = sequence_counts(packed.join(labelled, "_key")).toArrow()
+    model = sequence_counts(packed_texts(texts, labelled).join(labelled, "_key")).toArrow()
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(
         log_ratios(*(np.asarray(model[c]) for c in ("sequence", "toxic", "ordinary"))))
