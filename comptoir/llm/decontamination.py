@@ -1,16 +1,14 @@
 """Benchmark items leaked into documents, found by edit distance.
 
-An edit distance is too slow to try everywhere, a Hamming distance can be
-hashed.  The random-walk embedding of Chakraborty, Goldenberg and Koucky turns
-one into the other: reading a window, it writes the current letter at every
-step and moves on or stays as a fixed random function of step and letter says;
-after an edit two walks soon fall into step again.  Sampling a few of the
-written letters gives a key that close windows share, and several samples
-make up for unlucky ones.
-
-Windows start at every few words of a document and at every word of an item, so a
-leak meets the index many times.  A shared key says where the item would lie
-in the document; the item-sized window there is then checked exactly: the item counts as leaked if
+An edit distance is too slow to try everywhere, so places worth trying are found
+by seeds: strings of a few letters that an item and a document share.  A seed says
+where the item would begin.  A copy keeps many seeds that agree on this up to the
+letters added or dropped, while other text shares few.  All letters of the item and of the
+document start a seed, so neither the other items nor where words begin matter.
+
+How long an item's seeds are and how many a copy must keep follows from its length:
+edits are drawn at random up to the limit, and ``RECALL`` of such copies keep that many.
+Places with enough seeds are checked exactly: the item counts as leaked if
 some passage is within ``1 - SIMILARITY`` edits per letter.
 
 Case, punctuation and white space are ignored.  The benchmark is broadcast in
@@ -20,7 +18,7 @@ blocks of ``BLOCK_ITEMS`` items, one pass over the documents for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,15 +26,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.bytetext import Slab, mixed, slabs, squeezed
+from comptoir.llm.bytetext import MIX, Slab, slabs, squeezed
 from comptoir.llm.tables import text_bytes
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
-STEPS = 48
-SAMPLES = 4
-SAMPLED_STEPS = 16
-WIDEST_STRIDE = 4
+RECALL = 0.995
+# Longer seeds are rarer in other text; an item has the longest of which enough survive.
+SEEDS = (7, 6, 5, 4, 3)
+ENOUGH = 4
+TRIALS = 2000
+# Passages checked side by side.
+TOGETHER = 2048
 BLOCK_ITEMS = 5000
 
 # Letters and digits in lower case; everything else separates.
@@ -44,115 +45,175 @@ FOLDED = np.zeros(256, np.uint8)
 FOLDED[48:58], FOLDED[97:123], FOLDED[128:] = np.arange(48, 58), np.arange(97, 123), np.arange(128, 256)
 FOLDED[65:91] = FOLDED[97:123]
 
-_random = np.random.default_rng(23)
-MOVES = _random.integers(0, 2, (STEPS, 256), np.uint8)
-SAMPLED = np.array([np.isin(np.arange(STEPS), _random.choice(STEPS, SAMPLED_STEPS, replace=False))
-                    for _ in range(SAMPLES)])
-
-
-def window_keys(letters: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (sample by window) of the windows at ``starts``, and where each walk ends."""
-    padded = np.concatenate([letters, np.zeros(STEPS, np.uint8)])
-    at = starts.astype(np.int32)
-    keys = np.zeros((SAMPLES, len(starts)), np.uint64)
-    for step in range(STEPS):
-        letter = padded[at]
-        for sample in np.flatnonzero(SAMPLED[:, step]):
-            keys[sample] = keys[sample] * np.uint64(0x100000001B3) + letter
-        at += MOVES[step][letter]
-    return mixed(keys + np.arange(SAMPLES, dtype=np.uint64)[:, None]), at
-
-
-def word_starts(letters: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(letters[:-1] == 0) + 1 if len(letters) > 1 else np.zeros(0, np.int64)
-
-
-def least_edits(item: bytes, text: bytes) -> int:
-    """The fewest edits that turn ``item`` into some passage of ``text``,
-    with a whole column of the distance table in two bit vectors."""
-    size = len(item)
-    full, last = (1 << size) - 1, 1 << (size - 1)
-    places: dict[int, int] = {}
-    for i, letter in enumerate(item):
-        places[letter] = places.get(letter, 0) | 1 << i
-    up, down, edits = full, 0, size
-    fewest = size
-    for letter in text:
-        same = places.get(letter, 0)
-        diagonal = ((((same & up) + up) ^ up) | same | down) & full
-        rise, fall = (down | ~(diagonal | up)) & full, up & diagonal
-        edits += bool(rise & last) - bool(fall & last)
-        rise, fall = rise << 1 & full, fall << 1 & full
-        up, down = (fall | ~(diagonal | rise)) & full, rise & diagonal
-        fewest = min(fewest, edits)
+
+def allowed_edits(size: int) -> int:
+    return int(size * (1 - SIMILARITY) + 1e-9)
+
+
+@cache
+def seeds_kept(size: int) -> tuple[int, int]:
+    """For an item of ``size`` letters: the length of its seeds, and how many of
+    them ``RECALL`` of the copies with as many edits as allowed keep at least."""
+    places = np.random.default_rng(size).random((TRIALS, size)).argsort(1)[:, :allowed_edits(size)]
+    edited = np.zeros((TRIALS, size + 1), np.int32)
+    np.put_along_axis(edited, places + 1, 1, 1)
+    before = edited.cumsum(1)
+    for length in SEEDS:
+        kept = np.sort((before[:, length:] == before[:, :-length]).sum(1))
+        least = int(kept[int(TRIALS * (1 - RECALL))])
+        if least >= ENOUGH:
+            break
+    return length, max(least, 1)
+
+
+def seeds(letters: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` letters from each place on, as one number."""
+    found = np.zeros(max(len(letters) - length + 1, 0), np.uint64)
+    for i in range(length):
+        found = found << np.uint64(8) | letters[i:i + len(found)]
+    return found
+
+
+def slots(found: np.ndarray) -> np.ndarray:
+    return (found * MIX) >> np.uint64(42)
+
+
+def least_edits(items: list[bytes], texts: list[bytes]) -> np.ndarray:
+    """The fewest edits that turn each item into some passage of the text beside it.
+
+    A column of the distance table is kept as the bits where it rises and where it
+    falls, 64 rows a number.  Items end at the last bit; rows in front of a shorter one match
+    every letter and cost nothing.
+    """
+    blocks = -(-max(map(len, items)) // 64)
+    rows = 64 * blocks
+    numbers: dict[bytes, int] = {}
+    which = np.array([numbers.setdefault(item, len(numbers)) for item in items])
+    same = np.zeros((256, blocks, len(numbers)), np.uint64)
+    rise = np.zeros((blocks, len(numbers)), np.uint64)
+    for item, n in numbers.items():
+        pad = rows - len(item)
+        at = np.arange(pad, rows)
+        bit = np.uint64(1) << (at % 64).astype(np.uint64)
+        np.bitwise_or.at(same, (np.frombuffer(item, np.uint8), at // 64, n), bit)
+        np.bitwise_or.at(rise, (at // 64, n), bit)
+    same |= ~rise
+    up, down = rise[:, which], np.zeros((blocks, len(items)), np.uint64)
+    edits = np.array([len(item) for item in items])
+    fewest = edits.copy()
+    sizes = np.array([len(text) for text in texts])
+    letters = np.zeros((sizes.max(), len(texts)), np.uint8)
+    for i, text in enumerate(texts):
+        letters[:len(text), i] = np.frombuffer(text, np.uint8)
+    one, top = np.uint64(1), np.uint64(63)
+    for step, letter in enumerate(letters):
+        more = less = np.zeros(len(items), np.uint64)
+        for block in range(blocks):
+            match, u, d = same[letter, block, which], up[block], down[block]
+            still = match | d
+            match |= less
+            diagonal = (((match & u) + u) ^ u) | match
+            rises, falls = d | ~(diagonal | u), u & diagonal
+            above, below = rises >> top, falls >> top
+            rises, falls = rises << one | more, falls << one | less
+            up[block], down[block] = falls | ~(still | rises), rises & still
+            more, less = above, below
+        edits += more.astype(np.int64) - less.astype(np.int64)
+        fewest = np.where(step < sizes, np.minimum(fewest, edits), fewest)
     return fewest
 
 
-class Index(NamedTuple):
-    """Sorted window keys of some items, with the item and the offset in it."""
+class Seeds(NamedTuple):
+    """Sorted seeds of one length, with the item and the offset in it."""
 
+    length: int
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
     maybe: np.ndarray
+
+
+class Index(NamedTuple):
+    seeds: list[Seeds]
     texts: list[bytes]
     ids: list
-    stride: int
+    allowed: np.ndarray
+    least: np.ndarray
 
 
 def build_index(ids: list, texts: pa.Array) -> Index | None:
-    keys, item, offset, kept, kept_ids, windows = [], [], [], [], [], []
+    kept, kept_ids, least = [], [], []
+    parts: dict[int, list[tuple]] = {}
     for key, slab in zip(ids, (s for i in range(len(texts)) for s in slabs(texts.slice(i, 1)))):
         letters, _ = squeezed(slab, FOLDED)
-        if letters[-1] == 0:  # no separator behind the last word
-            letters = letters[:-1]
-        starts = word_starts(letters)
-        if len(starts) < LEAST_WORDS:
+        letters = letters[1:len(letters) - (letters[-1] == 0)]  # no separators around it
+        if len(letters) == 0 or np.count_nonzero(letters == 0) + 1 < LEAST_WORDS:
             continue
-        found, ends = window_keys(letters, starts)
-        whole = ends <= len(letters)
-        whole[0] = True
-        keys.append(found[:, whole].ravel())
-        offset.append(np.tile(starts[whole], SAMPLES))
-        item.append(np.full(len(keys[-1]), len(kept)))
-        windows.append(int(whole.sum()))
-        kept.append(letters[1:].tobytes())
+        length, enough = seeds_kept(len(letters))
+        found = seeds(letters, length)
+        parts.setdefault(length, []).append((found, np.full(len(found), len(kept)), np.arange(len(found))))
+        kept.append(letters.tobytes())
         kept_ids.append(key)
+        least.append(enough)
     if not kept:
         return None
-    keys, item, offset = map(np.concatenate, (keys, item, offset))
-    order = np.argsort(keys)
-    maybe = np.zeros(1 << 22, bool)
-    maybe[keys >> np.uint64(42)] = True
-    return Index(keys[order], item[order], offset[order], maybe, kept, kept_ids,
-                 int(np.clip(min(windows) // 3, 1, WIDEST_STRIDE)))
+    tables = []
+    for length, found in parts.items():
+        keys, item, offset = map(np.concatenate, zip(*found))
+        order = np.argsort(keys)
+        maybe = np.zeros(1 << 22, bool)
+        maybe[slots(keys)] = True
+        tables.append(Seeds(length, keys[order], item[order], offset[order], maybe))
+    return Index(tables, kept, kept_ids, np.array([allowed_edits(len(t)) for t in kept]), np.array(least))
+
+
+def likely_places(letters: np.ndarray, bounds: np.ndarray, table: Seeds, index: Index) -> Iterator[tuple[int, int, int]]:
+    """(document, item, place) where the item may begin, up to twice the
+    allowed edits further on.
+
+    Seeds are counted in strips of places.  Each strip overlaps half of the next, so
+    the seeds of a copy, which differ by its edits at most, lie in one strip together.
+    """
+    found = seeds(letters, table.length)
+    place = np.flatnonzero(table.maybe[slots(found)])
+    hit = found[place]
+    low, high = np.searchsorted(table.keys, hit, "left"), np.searchsorted(table.keys, hit, "right")
+    times = high - low
+    entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+    doc = np.repeat(np.searchsorted(bounds, place, "right") - 1, times)
+    item = table.item[entry]
+    width = index.allowed[item] + 1
+    # An item may begin before the slab does, if its first letters are missing.
+    longest = max(map(len, index.texts))
+    strip = (np.repeat(place, times) - table.offset[entry] + longest) // width + 1
+    strips = len(letters) + longest + 2
+    group = (doc * len(index.texts) + item) * strips + strip
+    group, count = np.unique(group, return_counts=True)
+    both = np.zeros(len(group), np.int64)
+    both[:-1] = np.where(np.diff(group) == 1, count[1:], 0)
+    both += count
+    # A strip without seeds of its own in its first half is the other half of the one before.
+    chosen = group[both >= index.least[group // strips % len(index.texts)]]
+    owner, strip = np.divmod(chosen, strips)
+    doc, item = np.divmod(owner, len(index.texts))
+    yield from zip(doc.tolist(), item.tolist(), ((strip - 1) * (index.allowed[item] + 1) - longest).tolist())
 
 
 def leaks(slab: Slab, index: Index) -> Iterator[tuple[int, int, int]]:
     """(document, item, fewest edits) for the items found in a slab's documents."""
     letters, bounds = squeezed(slab, FOLDED)
-    starts = word_starts(letters)[::index.stride]
-    keys, _ = window_keys(letters, starts)
-    sample, window = np.nonzero(index.maybe[keys >> np.uint64(42)])
-    hit = keys[sample, window]
-    low, high = np.searchsorted(index.keys, hit, "left"), np.searchsorted(index.keys, hit, "right")
-    entry = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) + np.arange((high - low).sum())
-    place = np.repeat(starts[window], high - low)
-    doc = np.searchsorted(bounds, place, "right") - 1
-    begin = place - index.offset[entry] + 1
+    places = [place for table in index.seeds for place in likely_places(letters, bounds, table, index)]
+    places.sort(key=lambda place: len(index.texts[place[1]]))
     found: dict[tuple[int, int], int] = {}
-    tried = set()
-    for d, i, at in zip(doc.tolist(), index.item[entry].tolist(), begin.tolist()):
-        text = index.texts[i]
-        allowed = int(len(text) * (1 - SIMILARITY) + 1e-9)
-        if found.get((d, i)) == 0 or (d, i, at // max(allowed, 1)) in tried:
-            continue
-        tried.add((d, i, at // max(allowed, 1)))
-        # Wide enough for every place that counts as tried.
-        passage = letters[max(at - 2 * allowed, bounds[d]):min(at + len(text) + 2 * allowed, bounds[d + 1])].tobytes()
-        edits = 0 if text in passage else least_edits(text, passage)
-        if edits <= allowed:
-            found[d, i] = min(edits, found.get((d, i), edits))
+    for part in (places[i:i + TOGETHER] for i in range(0, len(places), TOGETHER)):
+        passages = []
+        for d, i, at in part:
+            allowed = int(index.allowed[i])
+            end = min(at + len(index.texts[i]) + 3 * allowed + 2, bounds[d + 1])
+            passages.append(letters[max(at - allowed, bounds[d]):max(end, 0)].tobytes())
+        for (d, i, _), edits in zip(part, least_edits([index.texts[i] for _, i, _ in part], passages).tolist()):
+            if edits <= index.allowed[i]:
+                found[d, i] = min(edits, found.get((d, i), edits))
     for (d, i), edits in found.items():
         yield d, i, edits
 
