@@ -84,11 +84,13 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and the
-    index of each document's first word, closed by the number of words."""
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without ``separators``, by default
+    ASCII white space), and the index of each document's first word, closed by
+    the number of words."""
     solid = np.zeros(len(data) + 1, bool)
-    solid[:-1] = ~SPACE[data]
+    solid[:-1] = ~separators[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = solid[:-1]
     cuts = bounds[bounds < len(data)]
@@ -101,6 +103,15 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans as strings; they begin and end between characters."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    picked = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(picked)]).cast(pa.string())
+
+
 def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Polynomial prefix sums modulo 2^64, and the inverse powers that shift
     the hash of any substring to the origin."""

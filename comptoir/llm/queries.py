@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import (decontamination, language, lines, neighbours, packing, pii, simhash,
+from comptoir.llm import (decontamination, divergence, language, lines, neighbours, packing, pii, simhash,
                           suffixes, tokencount, toxicity)
 from comptoir.llm.tables import fold, table
 
@@ -73,3 +73,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and tokens of every document."""
     return tokencount.token_counts(table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary of each source differs from its language's other sources."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
