@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import (decontamination, divergence, language, lines, neighbours, packing, pii, simhash,
-                          suffixes, tokencount, toxicity)
+from comptoir.llm import (decontamination, divergence, language, lines, neighbours, packing, pii, search,
+                          simhash, suffixes, tokencount, toxicity)
 from comptoir.llm.tables import fold, table
 
 
@@ -78,3 +78,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the vocabulary of each source differs from its language's other sources."""
     return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=20)
