@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import (decontamination, divergence, language, lines, neighbours, packing, pii, search,
-                          simhash, suffixes, tokencount, toxicity)
+from comptoir.llm import (decontamination, divergence, language, lines, neighbours, packing, pii, quality,
+                          search, simhash, suffixes, tokencount, toxicity)
 from comptoir.llm.tables import fold, table
 
 
@@ -83,3 +83,10 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return search.ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=20)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels."""
+    labels = table(spark, data_dir, "labels")
+    scores = quality.document_quality(table(spark, data_dir, "documents"), labels.where(fold("doc_id", 5) != 0))
+    return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "n_lines", "n_bad_lines")
