@@ -80,6 +80,36 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def version_name(path: str) -> str:
+    """The name of the version stored at ``path``."""
+    return path.rsplit(VERSION_PREFIX, 1)[1]
+
+
+def notes_path(base: str) -> str:
+    return f"{base}_notes"
+
+
+def write_noted(df: DataFrame, base: str, notes: DataFrame) -> str:
+    """Write ``df`` as a new version of the table at ``base`` with ``notes`` on
+    what it holds; returns its path.
+
+    The notes are written first and count only if the version is committed, so
+    a version never shows without its notes."""
+    path = new_version_path(base)
+    notes.coalesce(1).write.mode("errorifexists").parquet(f"{notes_path(base)}/{VERSION_PREFIX}{version_name(path)}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_notes(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """The notes on all committed versions of the table at ``base``, with their ``version``."""
+    committed = {version_name(path) for path in committed_versions(spark, base)}
+    noted = [path for path in committed_versions(spark, notes_path(base)) if version_name(path) in committed]
+    if not noted:
+        return spark.createDataFrame([], f"{schema}, version string")
+    return spark.read.schema(f"{schema}, version string").option("basePath", notes_path(base)).parquet(*noted)
+
+
 def write_version(df: DataFrame, base: str, fmt: str = "parquet",
                   options: dict[str, str] | None = None,
                   partition_by: list[str] | None = None) -> str:
