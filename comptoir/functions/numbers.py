@@ -14,11 +14,6 @@ DIGITS_PATTERN = r"^[+-]?[0-9]+\z"
 ZERO_FRACTION_PATTERN = r"^[+-]?[.]0+\z"
 
 
-def is_decimal_text(c: Column) -> Column:
-    """True when trimmed ``c`` reads as a decimal number."""
-    return F.trim(c).rlike(DECIMAL_PATTERN)
-
-
 def parse_integral_id(c: Column) -> Column:
     """Trimmed text read as a decimal number; a whole value gives a bigint.
 

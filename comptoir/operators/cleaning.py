@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import is_unreadable_date, parse_date_lenient
-from comptoir.functions.numbers import (DECIMAL_PATTERN, is_decimal_text, parse_amount,
-                                        parse_integral_id)
+from comptoir.functions.numbers import parse_amount, parse_integral_id
 from comptoir.functions.text import all_null, null_missing_tokens
 from comptoir.operators import sqltext as q
 from comptoir.sources.tables import CLIENT_FIELDS, PURCHASE_FIELDS
@@ -71,8 +70,7 @@ def purchase_line_table(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         .when(F.col("id_achat").isNull(), "no_id")
         .when(F.col("id_client_txt").isNotNull() & F.col("id_client").isNull(), "bad_client_id")
         .when(is_unreadable_date(F.col("date_achat_txt")), "bad_date")
-        .when(F.col("montant_txt").isNotNull() & ~is_decimal_text(F.col("montant_txt")),
-              "bad_amount"))
+        .when(F.col("montant_txt").isNotNull() & F.col("montant").isNull(), "bad_amount"))
     return parsed.withColumn("reason", reason).dropDuplicates(list(LINE_KEY))
 
 
@@ -235,8 +233,7 @@ SELECT src_file, src_line, reason, reason NOT IN ('blank', 'no_id') AS kept FROM
     WHEN id_achat IS NULL THEN 'no_id'
     WHEN id_client_t IS NOT NULL AND id_client IS NULL THEN 'bad_client_id'
     WHEN date_achat_t IS NOT NULL AND date_achat IS NULL THEN 'bad_date'
-    WHEN montant_t IS NOT NULL
-         AND NOT regexp_matches(trim(montant_t), '{DECIMAL_PATTERN}') THEN 'bad_amount'
+    WHEN montant_t IS NOT NULL AND montant IS NULL THEN 'bad_amount'
   END AS reason FROM ({PARSED_PURCHASES_SQL}) pp) r
 WHERE reason IS NOT NULL"""
 

@@ -13,12 +13,15 @@ last, so they do not depend on row order or partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import GRAINS, REVENUE_PERIOD_COLUMN, period_label, period_start
 from comptoir.operators import sqltext as q
-from comptoir.operators.cleaning import SILVER_ACHATS_COLUMNS, SILVER_ACHATS_SQL, SILVER_CLIENTS_SQL
+from comptoir.operators.cleaning import (CLIENT_LINES_SQL, PARSED_PURCHASES_SQL, SILVER_ACHATS_COLUMNS,
+                                         SILVER_ACHATS_SQL, SILVER_CLIENTS_SQL)
 
 
 
@@ -134,7 +137,9 @@ def revenue_reconciliation(achats: DataFrame, base: DataFrame) -> DataFrame:
              .groupBy(F.col("date_achat").alias("jour")).agg(F.sum("montant").alias("_ca")))
     by_country = _roll_up(base.withColumnRenamed("chiffre_affaires", "_ca"), "pays")
     kind = F.when(F.col("pays").isNull(), "sans_pays").otherwise("pays")
-    stacked = (by_country.select("grain", kind.alias("_kind"), "_ca")
+    # Every grain has a row, also without purchases.
+    none = base.sparkSession.createDataFrame([(g, "", None) for g in GRAINS], "grain string, _kind string, _ca decimal(28,2)")
+    stacked = (none.unionByName(by_country.select("grain", kind.alias("_kind"), "_ca"))
                .unionByName(_roll_up(daily).select("grain", F.lit("periodes").alias("_kind"), "_ca")))
     sums = stacked.groupBy("grain").agg(*[
         F.coalesce(F.sum(F.when(F.col("_kind") == k, F.col("_ca"))), _zero()).alias(k)
@@ -147,6 +152,89 @@ def revenue_reconciliation(achats: DataFrame, base: DataFrame) -> DataFrame:
         (F.col("periodes") - F.col("pays") - F.col("sans_pays")).cast("double").alias("ecart"))
 
 
+def customer_days(achats: DataFrame) -> DataFrame:
+    """Purchases summed per day and customer id: exact revenue, purchases, and
+    those with a readable amount."""
+    return (achats.where(F.col("date_achat").isNotNull()).groupBy(F.col("date_achat").alias("jour"), "id_client")
+            .agg(_exact_sum().cast("decimal(28,2)").alias("chiffre_affaires"),
+                 F.count(F.lit(1)).alias("nb_achats"), F.count("montant").alias("nb_montants")))
+
+
+BASE_SUMS = {"chiffre_affaires": "decimal(28,2)", "nb_achats": "bigint", "nb_montants": "bigint"}
+
+
+def signed(rows: DataFrame, sign: int) -> DataFrame:
+    """``rows`` with their sums added (1) or taken back (-1)."""
+    return rows.withColumns({c: (F.col(c) * F.lit(sign)).cast(kind) for c, kind in BASE_SUMS.items()})
+
+
+def add_up(parts: list[DataFrame], *keys: str) -> DataFrame:
+    """The sums of all ``parts`` per ``keys``."""
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(
+        *[F.sum(c).cast(kind).alias(c) for c, kind in BASE_SUMS.items()])
+
+
+def restated_base(base: DataFrame, taken_back: DataFrame, added: DataFrame, history: DataFrame,
+                  clients_before: DataFrame, clients: DataFrame) -> DataFrame:
+    """The day-by-country aggregate ``base`` after some purchases changed and some
+    customers moved.
+
+    ``taken_back`` and ``added`` are the purchases of the changed files as they were
+    and as they are.  ``history`` has all purchases as they were; it is read only if a
+    customer's country appeared, changed or vanished, and then takes that customer's
+    past from the old country to the new one.
+    """
+    here, before = clients.select("id_client", "pays"), clients_before.select("id_client", F.col("pays").alias("_before"))
+    change = add_up([customer_days(added), signed(customer_days(taken_back), -1)], "jour", "id_client")
+    parts = [base, change.join(here, "id_client", "left").drop("id_client")]
+    moved = (here.join(before, "id_client", "full").where(~F.col("pays").eqNullSafe(F.col("_before"))))
+    if not moved.isEmpty():
+        past = customer_days(history.join(moved, "id_client", "left_semi")).join(moved, "id_client")
+        parts += [signed(past, -1).drop("id_client", "pays").withColumnRenamed("_before", "pays"),
+                  past.drop("id_client", "_before")]
+    return add_up(parts, "jour", "pays").where(F.col("nb_achats") > 0)
+
+
+def changed_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The daily country figures that differ between two day-by-country aggregates,
+    compared as exact sums; ``ecart`` counts a missing figure as zero."""
+    old, new = (base.where(F.col("pays").isNotNull()).select("jour", "pays", F.col("chiffre_affaires").alias(name))
+                for base, name in ((before, "ancien"), (after, "nouveau")))
+    gap = F.coalesce("nouveau", _zero()) - F.coalesce("ancien", _zero())
+    return (old.join(new, ["jour", "pays"], "full").where(~F.col("ancien").eqNullSafe(F.col("nouveau")))
+            .select(period_label(F.col("jour"), "day").alias("jour"), "pays", F.col("ancien").cast("double").alias("ancien"),
+                    F.col("nouveau").cast("double").alias("nouveau"), gap.cast("double").alias("ecart")))
+
+
+def uncleaned_revenue_gap(purchase_lines: DataFrame, client_lines: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Yearly country revenue as it comes out without cleaning (``brut``), next to
+    the ``cleaned`` table of :func:`revenue_by_period_country` (``net``).
+
+    Without cleaning, a purchase counts once for each customer line with its id,
+    and a missing id matches every other missing id (``sans_id``).  No such pair is
+    formed: amounts are summed per year and id, customer lines counted per id and
+    country, and the sums multiplied by the counts.  Both sides have few rows for
+    the missing id, however many lines lack one.
+
+    The lines are parsed ones, each once: see
+    :func:`comptoir.operators.cleaning.purchase_line_table`.
+    """
+    spent = (purchase_lines.where(F.col("date_achat").isNotNull())
+             .groupBy(period_start(F.col("date_achat"), "year").alias("_start"), "id_client")
+             .agg(_exact_sum().alias("_ca")))
+    times = (client_lines.where(F.col("pays").isNotNull()).groupBy(F.col("id_client").alias("_id"), "pays")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    pairs = (spent.join(times, F.col("id_client").eqNullSafe(F.col("_id")))
+             .withColumn("_ca", (F.col("_ca") * F.col("_n").cast("decimal(18,0)")).cast("decimal(38,2)")))
+    raw = pairs.groupBy(period_label(F.col("_start"), "year").alias("annee"), "pays").agg(
+        F.sum("_ca").alias("brut"), F.coalesce(F.sum(F.when(F.col("id_client").isNull(), F.col("_ca"))), _zero()).alias("sans_id"))
+    both = raw.join(cleaned.withColumnRenamed("chiffre_affaires", "net"), ["annee", "pays"], "full")
+    # Sums of cents fit a double's integers far beyond any revenue, so the gap is taken exactly.
+    net = F.coalesce(F.col("net").cast("decimal(38,2)"), _zero())
+    return both.select("annee", "pays", F.col("brut").cast("double").alias("brut"), F.col("sans_id").cast("double").alias("sans_id"),
+                       "net", (F.coalesce("brut", _zero()) - net).cast("double").alias("ecart"))
+
+
 # --- expected-result SQL -------------------------------------------------------------
 
 SILVER_CTE_SQL = f"""WITH sa AS ({SILVER_ACHATS_SQL}),
@@ -191,6 +279,19 @@ SELECT COUNT(*) AS total_ventes,
 FROM ({SILVER_ACHATS_SQL}) sa"""
 
 
+# Without cleaning: every purchase line with every customer line of the same id.
+UNCLEANED_REVENUE_GAP_SQL = f"""
+WITH net AS ({CA_BY_YEAR_COUNTRY_SQL}),
+raw AS (
+  SELECT strftime(p.date_achat, '%Y') AS annee, c.pays, COALESCE(SUM(p.montant), 0) AS brut,
+         COALESCE(SUM(p.montant) FILTER (WHERE p.id_client IS NULL), 0) AS sans_id
+  FROM ({PARSED_PURCHASES_SQL}) p JOIN ({CLIENT_LINES_SQL}) c ON p.id_client IS NOT DISTINCT FROM c.id_client
+  WHERE p.date_achat IS NOT NULL AND c.pays IS NOT NULL GROUP BY 1, 2)
+SELECT annee, pays, CAST(brut AS DOUBLE) AS brut, CAST(sans_id AS DOUBLE) AS sans_id, chiffre_affaires AS net,
+       CAST(COALESCE(brut, 0) - COALESCE(CAST(chiffre_affaires AS DECIMAL(28,2)), 0) AS DOUBLE) AS ecart
+FROM raw FULL JOIN net USING (annee, pays)"""
+
+
 def _reconciliation_sql() -> str:
     parts = []
     for grain in GRAINS:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from comptoir.functions.dates import GRAINS, REVENUE_PERIOD_COLUMN
 from comptoir.operators import customers, growth, revenue
 from comptoir.plans.silver_job import landed_until, read_silver
-from comptoir.plans.warehouse import Warehouse, read_latest, write_version
+from comptoir.plans.warehouse import (Warehouse, latest_version, read_latest, version_name, write_noted,
+                                      write_version)
 
 SAVED_TABLES = (
     "clients_by_year_country", "ca_by_year_country", "ca_by_month_country", "ca_by_day_country",
@@ -58,11 +59,19 @@ def gold_tables(achats: DataFrame, clients: DataFrame, base: DataFrame) -> dict[
     return tables
 
 
+def silver_versions(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """(``src_file``, ``tag``): the current version of the silver tables behind revenue."""
+    rows = [(table, version_name(latest_version(spark, wh.silver(table)))) for table in ("achats", "clients")]
+    return spark.createDataFrame(rows, "src_file string, tag string")
+
+
 def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True, built_at: datetime | None = None,
-               saved: tuple[str, ...] = SAVED_TABLES) -> DataFrame:
+               saved: tuple[str, ...] = SAVED_TABLES, base: DataFrame | None = None) -> DataFrame:
     """Build the KPI tables from the silver tables of ``wh`` and save those
     named by ``saved``.  Returns one row per saved table with its row count.
 
+    ``base`` is the day-by-country aggregate, if it is up to date already (see
+    :mod:`comptoir.plans.restatement`); by default it is computed from silver.
     ``built_at`` (default: now) is stored with the tables in the build log, from
     which publishing takes it: see :func:`read_build_log`.
 
@@ -77,8 +86,9 @@ def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True, built_at
         if rejects.limit(1).count() > 0:
             raise DataQualityError("purchase lines with unreadable dates; see silver/date_rejects")
 
-    base = spark.read.parquet(
-        write_version(revenue.revenue_day_country(achats, clients), wh.gold(BASE_TABLE)))
+    if base is None:
+        base = spark.read.parquet(write_noted(revenue.revenue_day_country(achats, clients), wh.gold(BASE_TABLE),
+                                              silver_versions(spark, wh)))
 
     gaps = revenue.revenue_reconciliation(achats, base).where(F.col("ecart") != 0.0)
     if gaps.limit(1).count() > 0:

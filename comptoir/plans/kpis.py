@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import period_label, period_start
-from comptoir.operators import customers, growth, revenue
+from comptoir.operators import cleaning, customers, growth, revenue
 from comptoir.operators.quality import product_key
 from comptoir.plans.silver import load_silver_achats, load_silver_clients
+from comptoir.sources.tables import client_lines, purchase_lines
 
 
 def _achats(spark, data_dir):
@@ -144,3 +145,10 @@ def clients_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (signed.groupBy(period_label(period_start(F.col("date_inscription"), "month"), "month")
                              .alias("mois_inscription"), "pays").agg(F.count(F.lit(1)).alias("nb_clients")))
     return growth.growth_rate(counts, "nb_clients", ["mois_inscription"], ["pays"])
+
+
+def uncleaned_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly country revenue from uncleaned lines against the cleaned figures."""
+    lines = cleaning.purchase_line_table(purchase_lines(spark, data_dir))
+    people = cleaning.client_line_table(client_lines(spark, data_dir))
+    return revenue.uncleaned_revenue_gap(lines, people, ca_by_year_country(spark, data_dir))

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from comptoir.plans.warehouse import committed_versions, read_notes, version_name, write_noted
 
@@ -40,8 +39,10 @@ def landed_files(spark: SparkSession, base: str, until: str | None = None) -> Da
             .select("src_file", "last.tag", "last.version", "landings"))
 
 
-def read_landed(spark: SparkSession, base: str, schema: StructType, until: str | None = None) -> DataFrame:
-    """The current rows of the table at ``base``, or those as of version ``until``."""
+def read_landed(spark: SparkSession, base: str, schema: str, until: str | None = None) -> DataFrame:
+    """The current rows of the table at ``base``, or those as of version ``until``.
+
+    ``schema`` names the table's columns and their types."""
     versions = [version_name(path) for path in committed_versions(spark, base)]
     if until is not None:
         versions = [v for v in versions if v <= until]
@@ -52,9 +53,9 @@ def read_landed(spark: SparkSession, base: str, schema: StructType, until: str |
     live = {r.version for r in latest.select("version").distinct().collect()} | ({whole} if whole else set())
     if not live:
         return spark.createDataFrame([], schema)
-    rows = (spark.read.schema(StructType([*schema]).add("version", StringType())).option("basePath", base)
+    rows = (spark.read.schema(f"{schema}, version string").option("basePath", base)
             .parquet(*[f"{base}/version={v}" for v in sorted(live)]))
     replaced = (latest.where((F.col("landings") > 1) | F.lit(bool(whole)))
                 .select(F.col("src_file").alias("_file"), F.col("version").alias("_newer")))
     return rows.join(replaced, (F.col("src_file") == F.col("_file")) & (F.col("version") < F.col("_newer")),
-                     "left_anti").select(*schema.names)
+                     "left_anti").drop("version")

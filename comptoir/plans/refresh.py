@@ -20,8 +20,9 @@ from comptoir.operators.customers import CLIENTS_BY_YEAR_COUNTRY_SQL
 from comptoir.operators.growth import CA_GROWTH_BY_YEAR_SQL, CLIENTS_GROWTH_BY_YEAR_SQL
 from comptoir.operators.revenue import (CA_BY_DAY_COUNTRY_SQL, CA_BY_MONTH_COUNTRY_SQL,
                                         CA_BY_YEAR_COUNTRY_SQL, DISTRIBUTION_GLOBAL_SQL)
+from comptoir.operators.ordering import listed_tables
 from comptoir.plans import serving
-from comptoir.plans.gold import SAVED_TABLES, build_gold, read_build_log
+from comptoir.plans.gold import SAVED_TABLES, build_gold, read_build_log, read_gold
 from comptoir.plans.publish import published_documents, publish, read_metadata
 from comptoir.plans.silver_job import build_silver, read_silver
 from comptoir.plans.warehouse import Warehouse, new_version_path
@@ -34,6 +35,9 @@ GOLD_BUILT_AT = datetime(2026, 3, 1, 0, 0, tzinfo=timezone.utc)
 METADATA_AS_OF = datetime(2026, 3, 1, 0, 5, tzinfo=timezone.utc)
 LOGGED_BUILD = datetime(2026, 9, 1, 0, 0, tzinfo=timezone.utc)
 
+# The single row of the global summary needs no order.
+LISTED_TABLES = tuple(name for name in SAVED_TABLES if name != "distribution_global")
+
 
 def _published(spark: SparkSession, data_dir: str, job: str, as_of: datetime, built_at: datetime,
                collections: tuple[str, ...] = SAVED_TABLES) -> Warehouse:
@@ -104,6 +108,14 @@ def served_scan(spark: SparkSession, data_dir: str,
     return serving.served_scan(spark, wh, collection)
 
 
+def gold_tables_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved gold tables in listing order, each row with its position."""
+    wh = Warehouse(new_run_dir(spark, "gold-listing"))
+    build_silver(spark, wh, purchase_lines(spark, data_dir), client_lines(spark, data_dir), checks=False)
+    build_gold(spark, wh, strict=False, saved=LISTED_TABLES)
+    return listed_tables({name: read_gold(spark, wh, name) for name in LISTED_TABLES})
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver purchases written as CSV and read back as text."""
     wh = Warehouse(new_run_dir(spark, "csv-export"))
@@ -167,3 +179,18 @@ CSV_EXPORT_SQL = f"""
 SELECT CAST(id_achat AS VARCHAR) AS id_achat, CAST(id_client AS VARCHAR) AS id_client,
        strftime(date_achat, '%Y-%m-%d') AS date_achat, CAST(montant AS VARCHAR) AS montant, produit
 FROM ({SILVER_ACHATS_SQL}) sa"""
+
+_BY_SIGNUP = "annee_inscription AS periode, pays, nb_clients AS valeur"
+_BY_REVENUE = "{} AS periode, pays, chiffre_affaires AS valeur"
+_LISTED = {
+    "clients_by_year_country": (_BY_SIGNUP + ", NULL AS taux", "periode, pays"),
+    "clients_growth_by_year": (_BY_SIGNUP + ", taux_croissance AS taux", "periode, pays"),
+    "ca_by_year_country": (_BY_REVENUE.format("annee") + ", NULL AS taux", "periode, valeur DESC, pays"),
+    "ca_by_month_country": (_BY_REVENUE.format("mois") + ", NULL AS taux", "periode, valeur DESC, pays"),
+    "ca_by_day_country": (_BY_REVENUE.format("jour") + ", NULL AS taux", "periode, valeur DESC, pays"),
+    "ca_growth_by_year": ("annee AS periode, NULL AS pays, chiffre_affaires AS valeur, taux_croissance AS taux", "periode"),
+}
+GOLD_TABLES_IN_ORDER_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, row_number() OVER (ORDER BY {order}) AS position, CAST(periode AS VARCHAR) AS periode,
+       CAST(pays AS VARCHAR) AS pays, CAST(valeur AS DOUBLE) AS valeur, CAST(taux AS DOUBLE) AS taux_croissance
+FROM (SELECT {columns} FROM ({SAVED_TABLE_SQL[name]}) t) l""" for name, (columns, order) in _LISTED.items())

@@ -16,6 +16,7 @@ LINE_FIELDS = ("src_file", "src_line", "landed_at")
 CLIENT_LINES = "clients_csv"
 PURCHASE_LINES = "achats_csv"
 SOURCE_OBJECTS = "source_objects"
+UPLOADS = {"achats": "achats_uploads", "clients": "clients_uploads"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,12 +38,12 @@ def client_lines(spark: SparkSession, data_dir: str, with_landing: bool = False)
 def purchase_lines(spark: SparkSession, data_dir: str, with_landing: bool = False) -> DataFrame:
     """Landed purchase file lines: five text fields plus file and line.
 
-    Lines are parsed where they are read.  Only a scan with fewer splits than
-    the cluster has cores is first dealt out by line, so that all cores parse.
+    Lines are parsed where they are read.  Only a table of fewer files than the
+    cluster has cores is first dealt out by line, so that all cores parse.
     """
     cols = PURCHASE_FIELDS + (LINE_FIELDS if with_landing else LINE_FIELDS[:2])
     lines = read_table(spark, data_dir, PURCHASE_LINES, cols)
-    if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+    if len(lines.inputFiles()) < spark.sparkContext.defaultParallelism:
         return lines.repartition("src_file", "src_line")
     return lines
 
@@ -50,3 +51,8 @@ def purchase_lines(spark: SparkSession, data_dir: str, with_landing: bool = Fals
 def source_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing of the ``sources`` and ``bronze`` buckets."""
     return read_table(spark, data_dir, SOURCE_OBJECTS)
+
+
+def uploaded_lines(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Lines of uploaded files that have yet to land in full, per bronze table."""
+    return {table: read_table(spark, data_dir, name) for table, name in UPLOADS.items()}

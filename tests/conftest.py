@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from comptoir.session import RECOMMENDED_CONF
 
-LANDED_TABLES = ("achats_csv", "clients_csv", "source_objects")
+LANDED_TABLES = ("achats_csv", "clients_csv", "source_objects", "achats_uploads", "clients_uploads")
 
 
 def data_root() -> str:
