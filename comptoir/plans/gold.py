@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from comptoir.functions.dates import GRAINS, REVENUE_PERIOD_COLUMN
 from comptoir.operators import customers, growth, revenue
 from comptoir.plans.silver_job import landed_until, read_silver
-from comptoir.plans.warehouse import (Warehouse, latest_version, read_latest, version_name, write_noted,
-                                      write_version)
+from comptoir.plans.warehouse import (Warehouse, latest_version, read_latest, version_name, write_counted,
+                                      write_noted, write_version)
 
 SAVED_TABLES = (
     "clients_by_year_country", "ca_by_year_country", "ca_by_month_country", "ca_by_day_country",
@@ -95,14 +95,8 @@ def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True, built_at
         raise DataQualityError("revenue tables do not reconcile")
 
     tables = gold_tables(achats, clients, base)
-    counts = []
-    for name in saved:
-        path = write_version(tables[name], wh.gold(name))
-        counts.append(spark.read.parquet(path).select(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("nb_lignes")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+    counts = [(name, write_counted(tables[name], wh.gold(name))) for name in saved]
+    out = spark.createDataFrame(counts, "table_name string, nb_lignes long")
     stamp = F.lit(built_at or datetime.now(timezone.utc)).cast("timestamp")
     achats_at, clients_at = (F.lit(landed_until(spark, wh, t)).cast("timestamp") for t in ("achats", "clients"))
     until = (F.when(F.col("table_name").isin(*CUSTOMER_TABLES), clients_at)

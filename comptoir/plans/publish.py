@@ -20,7 +20,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from comptoir.functions.documents import JSON_OPTIONS, document_text, to_documents
 from comptoir.plans.gold import SAVED_TABLES, read_build_log, read_gold
-from comptoir.plans.warehouse import Warehouse, read_latest, write_version
+from comptoir.plans.warehouse import Warehouse, read_latest, write_counted, write_version
 
 _STR, _DBL, _LONG, _TS = StringType(), DoubleType(), LongType(), TimestampType()
 
@@ -59,9 +59,12 @@ def utc(ts: datetime) -> datetime:
 
 def publish(spark: SparkSession, wh: Warehouse, as_of: datetime | None = None,
             gold_built_at: datetime | None = None,
-            collections: tuple[str, ...] = SAVED_TABLES) -> DataFrame:
+            collections: tuple[str, ...] = SAVED_TABLES, fmt: str = "json") -> DataFrame:
     """Publish the saved gold tables of ``wh``; returns the metadata rows.
 
+    ``fmt`` is any format that Spark writes, data sources of the caller's own
+    included; a reader of the collections names the same one.
+
     ``as_of`` stamps every document (default: now); ``gold_built_at`` is the
     time the gold tables were built, from which the refresh lag is measured
     (default: the time in the build log).
@@ -70,38 +73,29 @@ def publish(spark: SparkSession, wh: Warehouse, as_of: datetime | None = None,
         gold_built_at = read_build_log(spark, wh).first().built_at.astimezone(timezone.utc)
     as_of = utc(as_of or datetime.now(timezone.utc))
     stamp = F.lit(as_of).cast("timestamp")
+    counts = []
     for name in collections:
         gold = read_gold(spark, wh, name).select(*[n for n, _ in COLLECTION_FIELDS[name]])
-        write_version(to_documents(gold, name, stamp), wh.published(name), "json", JSON_OPTIONS)
-    meta = refresh_metadata(spark, wh, gold_built_at, as_of, collections)
+        counts.append((name, write_counted(to_documents(gold, name, stamp), wh.published(name), fmt, JSON_OPTIONS)))
+    meta = refresh_metadata(spark, counts, gold_built_at, as_of)
     write_version(meta, wh.metadata, "json", JSON_OPTIONS)
     return read_metadata(spark, wh)
 
 
-def read_collection(spark: SparkSession, wh: Warehouse, collection: str) -> DataFrame:
+def read_collection(spark: SparkSession, wh: Warehouse, collection: str, fmt: str = "json") -> DataFrame:
     """All documents of a published collection, typed."""
-    return read_latest(spark, wh.published(collection), "json",
-                       collection_schema(collection), JSON_OPTIONS)
+    return read_latest(spark, wh.published(collection), fmt, collection_schema(collection), JSON_OPTIONS)
 
 
-def refresh_metadata(spark: SparkSession, wh: Warehouse, gold_built_at: datetime, as_of: datetime,
-                     collections: tuple[str, ...] = SAVED_TABLES) -> DataFrame:
+def refresh_metadata(spark: SparkSession, counts: list[tuple[str, int]], gold_built_at: datetime,
+                     as_of: datetime) -> DataFrame:
     """Per published collection: document count, load time, gold build time
     and the lag between them in seconds.  ``as_of`` is the load time, which an
     empty collection has too."""
-    built = F.lit(utc(gold_built_at)).cast("timestamp")
-    parts = []
-    for name in collections:
-        parts.append(read_collection(spark, wh, name).agg(
-            F.lit(name).alias("table"), F.count(F.lit(1)).alias("nb_documents"),
-            F.lit(utc(as_of)).cast("timestamp").alias("last_updated")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "table", "nb_documents", "last_updated", built.alias("gold_built_at"),
-        ((F.unix_micros("last_updated") - F.unix_micros(built)) / F.lit(1e6)).alias(
-            "refresh_lag_s"))
+    built, loaded = (F.lit(utc(t)).cast("timestamp") for t in (gold_built_at, as_of))
+    return spark.createDataFrame(counts, "table string, nb_documents long").select(
+        "table", "nb_documents", loaded.alias("last_updated"), built.alias("gold_built_at"),
+        ((F.unix_micros(loaded) - F.unix_micros(built)) / F.lit(1e6)).alias("refresh_lag_s"))
 
 
 def read_metadata(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.operators import cleaning, identity, insights, landing, quality, revenue, segments
+from comptoir.operators import buyers, cleaning, identity, insights, landing, quality, revenue, segments
 from comptoir.plans.silver import load_silver_achats, load_silver_clients
+from comptoir.session import materialize
 from comptoir.sources.tables import client_lines, purchase_lines, source_objects
 
 
@@ -83,6 +84,12 @@ def approx_buyers_by_month_country(spark: SparkSession, data_dir: str) -> DataFr
                                                    load_silver_clients(spark, data_dir))
 
 
+def approx_buyers_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per country at every grain, from the stored daily state."""
+    state = buyers.daily_buyers(load_silver_achats(spark, data_dir), load_silver_clients(spark, data_dir))
+    return buyers.buyers_by_grain(materialize(state, "daily-buyers"))
+
+
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate amount percentiles per year."""
     return insights.approx_amount_percentiles(load_silver_achats(spark, data_dir))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from comptoir.operators import cleaning
 from comptoir.plans.bronze import read_bronze
 from comptoir.plans.landed import landed_files, read_landed, replace_files
-from comptoir.plans.warehouse import Warehouse, read_latest, write_noted, write_version
+from comptoir.plans.warehouse import Warehouse, read_latest, write_counted, write_noted, write_version
 from comptoir.session import materialize
 
 FRESHNESS = "_landed_until"
@@ -53,15 +53,9 @@ def build_silver(spark: SparkSession, wh: Warehouse, purchase_lines: DataFrame,
         }
     else:
         outputs = {"achats": cleaning.silver_achats(purchase_lines), "clients": cleaning.silver_clients(client_lines)}
-    written = {name: write_version(df, wh.silver(name)) for name, df in outputs.items()}
+    counts = [(name, write_counted(df, wh.silver(name))) for name, df in outputs.items()]
     _note_freshness(wh, purchase_lines, client_lines)
-    counts = [spark.read.parquet(path).select(
-        F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("nb_lignes"))
-        for name, path in written.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(counts, "table_name string, nb_lignes long")
 
 
 def _note_freshness(wh: Warehouse, purchase_lines: DataFrame, client_lines: DataFrame) -> None:

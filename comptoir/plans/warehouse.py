@@ -17,7 +17,8 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
@@ -122,6 +123,14 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet",
     return path
 
 
+def write_counted(df: DataFrame, base: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> int:
+    """Write ``df`` as a new version of the table at ``base``; returns its number of
+    rows, counted while they are written."""
+    rows = Observation()
+    write_version(df.observe(rows, F.count(F.lit(1)).alias("n")), base, fmt, options)
+    return rows.get["n"]
+
+
 def read_latest(spark: SparkSession, base: str, fmt: str = "parquet",
                 schema: StructType | None = None,
                 options: dict[str, str] | None = None) -> DataFrame:
