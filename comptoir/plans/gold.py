@@ -95,7 +95,7 @@ def build_gold(spark: SparkSession, wh: Warehouse, strict: bool = True, built_at
         raise DataQualityError("revenue tables do not reconcile")
 
     tables = gold_tables(achats, clients, base)
-    counts = [(name, write_counted(tables[name], wh.gold(name))) for name in saved]
+    counts = [(name, write_counted(tables[name], wh.gold(name))[0]) for name in saved]
     out = spark.createDataFrame(counts, "table_name string, nb_lignes long")
     stamp = F.lit(built_at or datetime.now(timezone.utc)).cast("timestamp")
     achats_at, clients_at = (F.lit(landed_until(spark, wh, t)).cast("timestamp") for t in ("achats", "clients"))

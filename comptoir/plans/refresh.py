@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comptoir.operators import cleaning
 from comptoir.operators.cleaning import SILVER_ACHATS_COLUMNS
@@ -21,6 +22,7 @@ from comptoir.operators.growth import CA_GROWTH_BY_YEAR_SQL, CLIENTS_GROWTH_BY_Y
 from comptoir.operators.revenue import (CA_BY_DAY_COUNTRY_SQL, CA_BY_MONTH_COUNTRY_SQL,
                                         CA_BY_YEAR_COUNTRY_SQL, DISTRIBUTION_GLOBAL_SQL)
 from comptoir.operators.ordering import listed_tables
+from comptoir.plans import publish as publications
 from comptoir.plans import serving
 from comptoir.plans.gold import SAVED_TABLES, build_gold, read_build_log, read_gold
 from comptoir.plans.publish import published_documents, publish, read_metadata
@@ -34,6 +36,8 @@ PUBLISHED_AT = datetime(2026, 3, 1, 0, 0, tzinfo=timezone.utc)
 GOLD_BUILT_AT = datetime(2026, 3, 1, 0, 0, tzinfo=timezone.utc)
 METADATA_AS_OF = datetime(2026, 3, 1, 0, 5, tzinfo=timezone.utc)
 LOGGED_BUILD = datetime(2026, 9, 1, 0, 0, tzinfo=timezone.utc)
+EARLIER_STATE = datetime(2026, 1, 2, 3, 0, tzinfo=timezone.utc)
+LATER_STATE = datetime(2026, 9, 1, 0, 0, tzinfo=timezone.utc)
 
 # The single row of the global summary needs no order.
 LISTED_TABLES = tuple(name for name in SAVED_TABLES if name != "distribution_global")
@@ -80,6 +84,28 @@ def refresh_metadata(spark: SparkSession, data_dir: str,
     return read_metadata(spark, wh)
 
 
+def _published_twice(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    """A warehouse that was published as of an earlier landing time, then with all lines."""
+    wh = Warehouse(new_run_dir(spark, job))
+    achats, clients = (read(spark, data_dir, with_landing=True) for read in (purchase_lines, client_lines))
+    for as_of, landed in ((EARLIER_STATE, F.col("landed_at") < F.lit(EARLIER_STATE.replace(tzinfo=None))), (LATER_STATE, F.lit(True))):
+        build_silver(spark, wh, achats.where(landed), clients.where(landed), checks=False)
+        build_gold(spark, wh, strict=False, built_at=as_of)
+        publish(spark, wh, as_of=as_of)
+    return wh
+
+
+def published_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two publications of every collection: which one readers get, which is superseded."""
+    return publications.published_versions(spark, _published_twice(spark, data_dir, "published-versions"))
+
+
+def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents to insert, update and delete between two publications."""
+    wh = _published_twice(spark, data_dir, "publish-changes")
+    return publications.document_changes(spark, wh, EARLIER_STATE, LATER_STATE)
+
+
 def metadata_lookup(spark: SparkSession, data_dir: str,
                     table_name: str = "ca_by_month_country") -> DataFrame:
     """The metadata row of one table, or nothing for an unknown name."""
@@ -194,3 +220,11 @@ GOLD_TABLES_IN_ORDER_SQL = " UNION ALL ".join(f"""
 SELECT '{name}' AS table_name, row_number() OVER (ORDER BY {order}) AS position, CAST(periode AS VARCHAR) AS periode,
        CAST(pays AS VARCHAR) AS pays, CAST(valeur AS DOUBLE) AS valeur, CAST(taux AS DOUBLE) AS taux_croissance
 FROM (SELECT {columns} FROM ({SAVED_TABLE_SQL[name]}) t) l""" for name, (columns, order) in _LISTED.items())
+
+_EARLIER_LINES = ("FROM achats_csv", "FROM (SELECT * FROM achats_csv WHERE landed_at < TIMESTAMP '2026-01-02 03:00:00') a_"), (
+    "FROM clients_csv", "FROM (SELECT * FROM clients_csv WHERE landed_at < TIMESTAMP '2026-01-02 03:00:00') c_")
+_EARLIER_COUNTS_SQL = _SAVED_COUNTS_SQL.replace(*_EARLIER_LINES[0]).replace(*_EARLIER_LINES[1])
+
+PUBLISHED_VERSIONS_SQL = f"""
+SELECT t AS collection, TIMESTAMP '2026-01-02 03:00:00' AS as_of, n AS nb_documents, 'remplacee' AS statut FROM ({_EARLIER_COUNTS_SQL}) e
+UNION ALL SELECT t, TIMESTAMP '2026-09-01 00:00:00', n, 'courante' FROM ({_SAVED_COUNTS_SQL}) c"""

@@ -53,7 +53,7 @@ def build_silver(spark: SparkSession, wh: Warehouse, purchase_lines: DataFrame,
         }
     else:
         outputs = {"achats": cleaning.silver_achats(purchase_lines), "clients": cleaning.silver_clients(client_lines)}
-    counts = [(name, write_counted(df, wh.silver(name))) for name, df in outputs.items()]
+    counts = [(name, write_counted(df, wh.silver(name))[0]) for name, df in outputs.items()]
     _note_freshness(wh, purchase_lines, client_lines)
     return spark.createDataFrame(counts, "table_name string, nb_lignes long")
 

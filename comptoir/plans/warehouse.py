@@ -116,19 +116,21 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``base``; returns its path."""
     path = new_version_path(base)
-    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    # The folder is new; data sources of one's own know no other mode for that.
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
 
 
-def write_counted(df: DataFrame, base: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> int:
+def write_counted(df: DataFrame, base: str, fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> tuple[int, str]:
     """Write ``df`` as a new version of the table at ``base``; returns its number of
-    rows, counted while they are written."""
+    rows, counted while they are written, and the version's path."""
     rows = Observation()
-    write_version(df.observe(rows, F.count(F.lit(1)).alias("n")), base, fmt, options)
-    return rows.get["n"]
+    path = write_version(df.observe(rows, F.count(F.lit(1)).alias("n")), base, fmt, options)
+    return rows.get["n"], path
 
 
 def read_latest(spark: SparkSession, base: str, fmt: str = "parquet",
