@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.operators import buyers, cleaning, identity, insights, landing, quality, revenue, segments
+from comptoir.operators import (baskets, buyers, cleaning, forecast, history, identity, insights, landing, quality,
+                                revenue, segments)
 from comptoir.plans.silver import load_silver_achats, load_silver_clients
 from comptoir.session import materialize
 from comptoir.sources.tables import client_lines, purchase_lines, source_objects
@@ -129,3 +130,18 @@ def landing_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     achats = cleaning.silver_achats(purchase_lines(spark, data_dir, with_landing=True),
                                     keep=("landed_at",))
     return landing.landing_lag_by_file(achats)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a customer, with the time for which it held."""
+    return history.customer_history(client_lines(spark, data_dir, with_landing=True))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that the same customers buy."""
+    return baskets.products_bought_together(load_silver_achats(spark, data_dir))
+
+
+def repurchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer was to buy again in the last quarter of 2025."""
+    return forecast.repurchase_forecast(load_silver_achats(spark, data_dir), load_silver_clients(spark, data_dir))
