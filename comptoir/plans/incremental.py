@@ -11,9 +11,9 @@ the folders of recorded attempts, and nothing is ever overwritten.
 
 * Purchases: each batch appends the clean lines that no earlier batch holds,
   by file and line number.  A file that was cut short adds its missing lines
-  when it lands again, and a file that lands again whole adds nothing.  Lines
-  are stored by bucket of their file, so a batch is compared only with the
-  buckets of its own files.
+  when it lands again, and a file that lands again whole adds nothing.  A small
+  table of the files seen so far tells which files of a batch landed before; only
+  these are compared with stored lines, and only with those of their buckets.
 * Totals: each batch appends a small partial aggregate of its new lines, and
   readers merge the partials.
 * Customers: first-wins by id then by e-mail is not monotone (an earlier
@@ -51,6 +51,7 @@ HISTORY_BUCKETS = 64
 LEDGER_SCHEMA = StructType([StructField("batch_key", StringType())])
 STORED_LINE = ("src_file string, src_line long, id_achat long, id_client long, date_achat date, "
                "montant decimal(18,2), produit string, landed_at timestamp_ntz, bucket int")
+SEEN_FILE = "src_file string, bucket int"
 CUSTOMER_DAY = "date_achat date, id_client long, _ca decimal(28,2), _n long, bucket int"
 
 
@@ -126,11 +127,15 @@ class _PurchaseState(_State):
                   if "landed_at" in batch_lines.columns else F.lit(None))
         clean = cleaning.silver_achats(
             batch_lines.withColumn("landed_at", landed.cast("timestamp_ntz")), keep=("landed_at",))
-        # At most HISTORY_BUCKETS numbers reach the driver.
-        touched = [r.bucket for r in
-                   batch_lines.select(_bucket(F.col("src_file")).alias("bucket")).distinct().collect()]
-        stored = self.recorded("lines", STORED_LINE).where(F.col("bucket").isin(touched))
-        new = clean.join(stored.select(*cleaning.LINE_KEY), list(cleaning.LINE_KEY), "left_anti")
+        files = self.spark.read.schema(SEEN_FILE).parquet(self.write(
+            batch_lines.select("src_file", _bucket(F.col("src_file")).alias("bucket")).distinct().coalesce(1), "files", seq, attempt))
+        again = files.join(self.recorded("files", SEEN_FILE), ["src_file", "bucket"], "left_semi")
+        # At most HISTORY_BUCKETS numbers reach the driver; none, if all files are new.
+        touched = [r.bucket for r in again.select("bucket").distinct().collect()]
+        new = clean
+        if touched:
+            stored = self.recorded("lines", STORED_LINE).where(F.col("bucket").isin(touched))
+            new = clean.join(stored.select(*cleaning.LINE_KEY), list(cleaning.LINE_KEY), "left_anti")
         path = self.write(new.withColumn("bucket", _bucket(F.col("src_file"))).repartition("src_file"),
                           "lines", seq, attempt, partition_by=["bucket"])
         return self.spark.read.schema(STORED_LINE).parquet(path)
