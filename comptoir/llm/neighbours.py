@@ -108,9 +108,14 @@ def packed(rows: np.ndarray) -> pa.Array:
 
 
 def best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Columns of the ``k`` largest scores of each row."""
-    return np.argpartition(-scores, k - 1, axis=1)[:, :k] if scores.shape[1] > k else np.tile(
-        np.arange(scores.shape[1]), (len(scores), 1))
+    """Columns of the ``k`` largest scores of each row; of equal scores the first columns."""
+    if scores.shape[1] <= k:
+        return np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    least = np.take_along_axis(scores, top, 1).min(1, keepdims=True)
+    tied = np.flatnonzero((scores >= least).sum(1) > k)
+    top[tied] = np.argsort(-scores[tied], axis=1, kind="stable")[:, :k]
+    return top
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -175,6 +180,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, key:
     def compare(key_: tuple, rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or asking.empty:
             return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+        # Equal scores go to the smaller id.
+        rows = rows.iloc[np.argsort([ids[0] for ids in rows["ids"]], kind="stable")]
         against, found = unpacked(rows["row"]), []
         for at in range(0, len(asking), 512):
             part = asking.iloc[at:at + 512]
