@@ -8,6 +8,7 @@ longer document makes a slab of its own).
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,6 +48,17 @@ def binary_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), bounds
 
 
+def free_unused() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses Python workers, and an allocator keeps what one job has freed.  Without
+    this an executor pays for the largest need of every job that it has run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def slabs(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Slab]:
     """The documents of a binary column in runs of about ``max_bytes``."""
     if len(column) == 0:
@@ -58,6 +70,7 @@ def slabs(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Slab]:
         end = min(max(end, at + 1), len(column))
         yield Slab(slice(at, end), data[bounds[at]:bounds[end]], bounds[at:end + 1] - bounds[at])
         at = end
+    free_unused()
 
 
 def squeezed(slab: Slab, folded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comptoir.llm.bytetext import free_unused
 from comptoir.llm.wordcache import WordCache
 from comptoir.session import materialize
 
@@ -81,8 +82,9 @@ def cut_pieces(docs: DataFrame, key: str, text: str, tokenizer_file: str, capaci
                     [chunk.column("_key").take(pa.array(i)), *(pa.array(c.astype(np.int64)) for c in columns),
                      pa.array(np.full(len(i), part, np.int32))],
                     ["_key", "start", "length", "ids_crc32", "doc_tokens", "place", "part"])
-        if tokenizer_file in _caches:
-            _caches[tokenizer_file][0].clear()
+        # The next job in this worker may need the memory.
+        _caches.clear()
+        free_unused()
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text")).mapInArrow(

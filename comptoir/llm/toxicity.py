@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.bytetext import Slab, slabs, squeezed
+from comptoir.llm.bytetext import Slab, free_unused, slabs, squeezed
 from comptoir.llm.tables import text_bytes
 from comptoir.session import materialize
 
@@ -91,6 +91,8 @@ def packed_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_key"), pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
                  pa.array([len(t) for t in texts], pa.int64())], ["_key", "_packed", "_size"])
+            del texts
+            free_unused()
 
     kind = docs.schema["_key"].dataType.simpleString()
     return (docs.select("_key", "_text", key_bit("_key").alias("_bit"))
@@ -114,7 +116,8 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
             keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
             return [(keys, np.bincount(where, np.concatenate([n for _, n in parts]), len(keys)))]
 
-        for batch in batches:
+        # Few texts at a time, since they grow several times when they are unpacked.
+        for batch in (b.slice(at, 1024) for b in batches for at in range(0, len(b), 1024)):
             toxic = np.asarray(batch.column("_toxic"))
             for slab in slabs(unpacked_texts(batch), 2 << 20):
                 symbols, bounds = squeezed(slab, FOLDED)
@@ -123,7 +126,7 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
                 for label in (0, 1):
                     got = np.unique(keys[whole & (is_toxic == label)], return_counts=True)
                     totals[label].append(got)
-                    if len(totals[label]) > 16:
+                    if len(totals[label]) > 4:
                         totals[label] = merged(totals[label])
         for label, parts in enumerate(totals):
             if parts:
