@@ -9,6 +9,11 @@ half-way is not in the ledger and is simply applied again under a new
 attempt; a batch already in the ledger is skipped.  Readers only look at
 the folders of recorded attempts, and nothing is ever overwritten.
 
+Landings can be many and small, and a write has a fixed cost.  ``apply_landings``
+therefore merges all that wait in one pass.  Each landing is still a batch of its
+own: it has its own entry in the ledger, and as stored rows carry the landing
+that brought them, ``table(until)`` gives the table as it was after any landing.
+
 * Purchases: each batch appends the clean lines that no earlier batch holds,
   by file and line number.  A file that was cut short adds its missing lines
   when it lands again, and a file that lands again whole adds nothing.  A small
@@ -21,7 +26,8 @@ the folders of recorded attempts, and nothing is ever overwritten.
   e-mail had hidden), so the state is the per-id winner table.  Each batch
   merges its lines into it with the same grouped ``min`` the full build
   uses, and the e-mail pass runs again over the winners: work grows with
-  the number of customers, never with the number of landed lines.
+  the number of customers, never with the number of landed lines.  Earlier
+  winners stay in the table, so that it tells the winner after any landing.
 * Daily revenue per country: the state is the per-(day, customer) purchase
   aggregate, appended per batch.  A batch adds its own purchases under the
   customers' current countries and moves the whole history of every
@@ -33,6 +39,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,13 +59,24 @@ LEDGER_SCHEMA = StructType([StructField("batch_key", StringType())])
 STORED_LINE = ("src_file string, src_line long, id_achat long, id_client long, date_achat date, "
                "montant decimal(18,2), produit string, landed_at timestamp_ntz, bucket int")
 SEEN_FILE = "src_file string, bucket int"
-CUSTOMER_DAY = "date_achat date, id_client long, _ca decimal(28,2), _n long, bucket int"
+CUSTOMER_DAY = "date_achat date, id_client long, landed_at timestamp_ntz, _ca decimal(28,2), _n long, bucket int"
 
 
 def _bucket(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
+def landing_key(landed_at: datetime) -> str:
+    """The batch key of a landing."""
+    return landed_at.isoformat()
+
+
+def with_landing(lines: DataFrame) -> DataFrame:
+    """``lines`` with a landing time, which is null if they came without one."""
+    landed = F.col("landed_at") if "landed_at" in lines.columns else F.lit(None)
+    return lines.withColumn("landed_at", landed.cast("timestamp_ntz"))
+
+
 class BatchLedger:
     """Applied batches: one small row per batch, kept in its own folder."""
 
@@ -76,9 +94,9 @@ class BatchLedger:
         """batch key -> (sequence number, attempt id) of every recorded batch."""
         return {r.batch_key: (r.batch_seq, r.attempt) for r in self.table().collect()}
 
-    def record(self, seq: int, key: str, attempt: str) -> None:
-        row = self.spark.createDataFrame([(key,)], LEDGER_SCHEMA)
-        row.write.mode("errorifexists").parquet(
+    def record(self, seq: int, keys: list[str], attempt: str) -> None:
+        rows = self.spark.createDataFrame([(key,) for key in keys], LEDGER_SCHEMA)
+        rows.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.path}/batch_seq={seq}/attempt={attempt}")
 
 
@@ -115,6 +133,18 @@ class _State:
         # back as numbers.
         return max((s for s, _ in entries.values()), default=0) + 1, "a" + uuid.uuid4().hex
 
+    def waiting(self, *tables: DataFrame) -> tuple[list[str], list[DataFrame]]:
+        """The batch keys of all landings in ``tables`` that are not recorded yet,
+        oldest first, and the rows of these landings."""
+        recorded = self.ledger.entries()
+        # One value per landing reaches the driver, as in the ledger.
+        landings = sorted({r.landed_at for t in tables for r in t.select("landed_at").distinct().collect()})
+        new = [t for t in landings if landing_key(t) not in recorded]
+        if len(new) == len(landings):
+            return [landing_key(t) for t in new], list(tables)
+        wanted = self.spark.createDataFrame([(t,) for t in new], "landed_at timestamp_ntz")
+        return [landing_key(t) for t in new], [t.join(F.broadcast(wanted), "landed_at", "left_semi") for t in tables]
+
 
 class _PurchaseState(_State):
     """State that takes every landed purchase line once."""
@@ -123,10 +153,8 @@ class _PurchaseState(_State):
         """Store the clean lines of a batch that no recorded batch holds, and
         return them as stored.  A line that landed several times within the
         batch keeps its earliest landing time."""
-        landed = (F.min("landed_at").over(Window.partitionBy(*cleaning.LINE_KEY))
-                  if "landed_at" in batch_lines.columns else F.lit(None))
-        clean = cleaning.silver_achats(
-            batch_lines.withColumn("landed_at", landed.cast("timestamp_ntz")), keep=("landed_at",))
+        first = F.min("landed_at").over(Window.partitionBy(*cleaning.LINE_KEY))
+        clean = cleaning.silver_achats(with_landing(batch_lines).withColumn("landed_at", first), keep=("landed_at",))
         files = self.spark.read.schema(SEEN_FILE).parquet(self.write(
             batch_lines.select("src_file", _bucket(F.col("src_file")).alias("bucket")).distinct().coalesce(1), "files", seq, attempt))
         again = files.join(self.recorded("files", SEEN_FILE), ["src_file", "bucket"], "left_semi")
@@ -146,17 +174,29 @@ class IncrementalPurchases(_PurchaseState):
 
     def apply(self, batch_lines: DataFrame, batch_key: str) -> bool:
         """Merge one batch of landed purchase lines; False if already applied."""
-        entries = self.ledger.entries()
-        if batch_key in entries:
+        if batch_key in self.ledger.entries():
             return False
-        seq, attempt = self.next_batch(entries)
-        self.add_lines(batch_lines, seq, attempt)
-        self.ledger.record(seq, batch_key, attempt)
+        self._merge(batch_lines, [batch_key])
         return True
 
-    def table(self) -> DataFrame:
-        """The silver purchase table as of the last applied batch."""
-        return self.recorded("lines", STORED_LINE).select(*cleaning.SILVER_ACHATS_COLUMNS)
+    def apply_landings(self, lines: DataFrame) -> int:
+        """Merge every landing in ``lines`` that is not applied yet; returns their number."""
+        keys, (lines,) = self.waiting(lines)
+        if keys:
+            self._merge(lines, keys)
+        return len(keys)
+
+    def _merge(self, lines: DataFrame, keys: list[str]) -> None:
+        seq, attempt = self.next_batch(self.ledger.entries())
+        self.add_lines(lines, seq, attempt)
+        self.ledger.record(seq, keys, attempt)
+
+    def table(self, until: datetime | None = None) -> DataFrame:
+        """The silver purchase table as of the last applied batch, or after the landing ``until``."""
+        lines = self.recorded("lines", STORED_LINE)
+        if until is not None:
+            lines = lines.where(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
+        return lines.select(*cleaning.SILVER_ACHATS_COLUMNS)
 
 
 class IncrementalTotals(_PurchaseState):
@@ -174,7 +214,7 @@ class IncrementalTotals(_PurchaseState):
             return False
         seq, attempt = self.next_batch(entries)
         self.write(self.partial(self.add_lines(batch_lines, seq, attempt)), "partials", seq, attempt)
-        self.ledger.record(seq, batch_key, attempt)
+        self.ledger.record(seq, [batch_key], attempt)
         return True
 
     def partials(self) -> DataFrame:
@@ -184,6 +224,18 @@ class IncrementalTotals(_PurchaseState):
         return self.recorded("partials", schema)
 
 
+def winners_over_time(candidates: DataFrame) -> DataFrame:
+    """The customer lines that were the first of their id, in file order, after some landing."""
+    place = F.struct(*cleaning.LINE_KEY)
+    # A landing's lines of one id are reduced before they are shuffled.
+    rest = [c for c in CLIENT_FIELDS if c != "id_client"]
+    firsts = (candidates.groupBy("id_client", "landed_at").agg(F.min(F.struct(*cleaning.LINE_KEY, *rest)).alias("first"))
+              .select("id_client", "landed_at", "first.*"))
+    earlier = Window.partitionBy("id_client").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (firsts.withColumn("_before", F.min(place).over(earlier))
+            .where(F.col("_before").isNull() | (place < F.col("_before"))).drop("_before"))
+
+
 class IncrementalClients(_State):
     """The silver customer table, kept equal to a full rebuild per batch."""
 
@@ -192,22 +244,35 @@ class IncrementalClients(_State):
 
     def apply(self, batch_lines: DataFrame, batch_key: str) -> bool:
         """Merge one batch of landed customer lines; False if already applied."""
-        entries = self.ledger.entries()
-        if batch_key in entries:
+        if batch_key in self.ledger.entries():
             return False
+        self._merge(batch_lines, [batch_key])
+        return True
+
+    def apply_landings(self, lines: DataFrame) -> int:
+        """Merge every landing in ``lines`` that is not applied yet; returns their number."""
+        keys, (lines,) = self.waiting(lines)
+        if keys:
+            self._merge(lines, keys)
+        return len(keys)
+
+    def _merge(self, lines: DataFrame, keys: list[str]) -> None:
+        entries = self.ledger.entries()
         seq, attempt = self.next_batch(entries)
-        candidates = cleaning.client_candidates(batch_lines).select(
-            *cleaning.LINE_KEY, *CLIENT_FIELDS)
+        candidates = cleaning.client_candidates(with_landing(lines)).select(
+            *cleaning.LINE_KEY, *CLIENT_FIELDS, "landed_at")
         last = self._last(entries)
         if last is not None:
             previous = self.spark.read.parquet(self.path("by_id", *last))
             candidates = candidates.unionByName(previous)
-        by_id = self.spark.read.parquet(self.write(
-            cleaning.first_in_file_order(candidates, "id_client"), "by_id", seq, attempt))
-        silver = cleaning.finish_clients(cleaning.first_in_file_order(by_id, "email"))
-        self.write(silver, "silver", seq, attempt)
-        self.ledger.record(seq, batch_key, attempt)
-        return True
+        by_id = self.spark.read.parquet(self.write(winners_over_time(candidates), "by_id", seq, attempt))
+        self.write(self._silver(by_id), "silver", seq, attempt)
+        self.ledger.record(seq, keys, attempt)
+
+    @staticmethod
+    def _silver(winners: DataFrame) -> DataFrame:
+        by_id = cleaning.first_in_file_order(winners.drop("landed_at"), "id_client")
+        return cleaning.finish_clients(cleaning.first_in_file_order(by_id, "email"))
 
     def table_at(self, entry: tuple[int, str] | None) -> DataFrame:
         if entry is None:
@@ -216,9 +281,13 @@ class IncrementalClients(_State):
                     "pays string")
         return self.spark.read.parquet(self.path("silver", *entry))
 
-    def table(self) -> DataFrame:
-        """The silver customer table as of the last applied batch."""
-        return self.table_at(self._last(self.ledger.entries()))
+    def table(self, until: datetime | None = None) -> DataFrame:
+        """The silver customer table as of the last applied batch, or after the landing ``until``."""
+        last = self._last(self.ledger.entries())
+        if until is None or last is None:
+            return self.table_at(last)
+        winners = self.spark.read.parquet(self.path("by_id", *last))
+        return self._silver(winners.where(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz")))
 
 
 class IncrementalDailyCountryRevenue(_PurchaseState):
@@ -230,19 +299,39 @@ class IncrementalDailyCountryRevenue(_PurchaseState):
         self.clients = IncrementalClients(spark, f"{self.root}/clients")
 
     def apply(self, purchase_lines: DataFrame, client_lines: DataFrame, batch_key: str) -> bool:
-        entries = self.ledger.entries()
-        if batch_key in entries:
+        """Merge one batch of landed lines of both kinds; False if already applied."""
+        if batch_key in self.ledger.entries():
             return False
+        before = self._clients_before()
+        self.clients.apply(client_lines, batch_key)
+        self._merge(purchase_lines, before, [batch_key])
+        return True
+
+    def apply_landings(self, purchase_lines: DataFrame, client_lines: DataFrame) -> int:
+        """Merge every landing of either kind that is not applied yet; returns their number."""
+        keys, (purchase_lines, client_lines) = self.waiting(purchase_lines, client_lines)
+        if keys:
+            before = self._clients_before()
+            self.clients.apply_landings(client_lines)
+            self._merge(purchase_lines, before, keys)
+        return len(keys)
+
+    def _clients_before(self) -> DataFrame:
+        """The customers that the stored revenue was computed with.  After a stop
+        the customer table can be ahead of it."""
+        last = max(self.ledger.entries().values(), default=None)
+        if last is None:
+            return self.clients.table_at(None)
+        used = self.spark.read.schema("client_seq int, client_attempt string").parquet(self.path("clients_used", *last)).first()
+        return self.clients.table_at((used.client_seq, used.client_attempt) if used.client_seq else None)
+
+    def _merge(self, purchase_lines: DataFrame, before: DataFrame, keys: list[str]) -> None:
+        entries = self.ledger.entries()
         seq, attempt = self.next_batch(entries)
-        client_entries = self.clients.ledger.entries()
-        if batch_key in client_entries:
-            own = client_entries[batch_key]
-            earlier = [e for e in client_entries.values() if e[0] < own[0]]
-            before = self.clients.table_at(max(earlier, default=None))
-        else:
-            before = self.clients.table()
-            self.clients.apply(client_lines, batch_key)
-        after = self.clients.table()
+        used = max(self.clients.ledger.entries().values(), default=None)
+        self.write(self.spark.createDataFrame([used or (None, None)], "client_seq int, client_attempt string").coalesce(1),
+                   "clients_used", seq, attempt)
+        after = self.clients.table_at(used)
 
         new_days = self._new_customer_days(purchase_lines, seq, attempt)
         history = self.recorded("days", CUSTOMER_DAY)
@@ -262,18 +351,21 @@ class IncrementalDailyCountryRevenue(_PurchaseState):
         stacked = parts[0]
         for p in parts[1:]:
             stacked = stacked.unionByName(p)
-        result = (stacked.groupBy("date_achat", "pays")
-                  .agg(F.sum("_ca").cast("decimal(28,2)").alias("_ca"),
-                       F.sum("_n").alias("_n"))
-                  .where(F.col("_n") > 0))
-        self.write(result, "result", seq, attempt)
-        self.ledger.record(seq, batch_key, attempt)
-        return True
+        self.write(self._revenue(stacked), "result", seq, attempt)
+        self.ledger.record(seq, keys, attempt)
+
+    @staticmethod
+    def _revenue(parts: DataFrame) -> DataFrame:
+        """Exact sums per day and country; groups without purchases go."""
+        return (parts.groupBy("date_achat", "pays")
+                .agg(F.sum("_ca").cast("decimal(28,2)").alias("_ca"),
+                     F.sum("_n").alias("_n"))
+                .where(F.col("_n") > 0))
 
     def _new_customer_days(self, purchase_lines: DataFrame, seq: int, attempt: str) -> DataFrame:
         lines = self.add_lines(purchase_lines, seq, attempt)
         days = (lines.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
-                .groupBy("date_achat", "id_client")
+                .groupBy("date_achat", "id_client", "landed_at")
                 .agg(F.coalesce(F.sum("montant"), F.lit(0).cast("decimal(28,2)")).alias("_ca"),
                      F.count(F.lit(1)).alias("_n")))
         path = self.write(days.withColumn("bucket", _bucket(F.col("id_client"))).repartition("bucket"),
@@ -288,12 +380,16 @@ class IncrementalDailyCountryRevenue(_PurchaseState):
                              (F.col("_ca") * F.lit(sign)).cast("decimal(28,2)").alias("_ca"),
                              (F.col("_n") * F.lit(sign)).cast("bigint").alias("_n"))
 
-    def table(self) -> DataFrame:
-        """``ca_by_day_country`` as of the last applied batch."""
+    def table(self, until: datetime | None = None) -> DataFrame:
+        """``ca_by_day_country`` as of the last applied batch, or after the landing ``until``."""
         last = max(self.ledger.entries().values(), default=None)
         if last is None:
             return self.spark.createDataFrame([], "jour string, pays string, "
                                                   "chiffre_affaires double")
-        result = self.spark.read.parquet(self.path("result", *last))
+        if until is None:
+            result = self.spark.read.parquet(self.path("result", *last))
+        else:
+            days = self.recorded("days", CUSTOMER_DAY).where(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
+            result = self._revenue(self._contribution(days, self.clients.table(until), 1))
         return result.select(period_label(F.col("date_achat"), "day").alias("jour"), "pays",
                              F.col("_ca").cast("double").alias("chiffre_affaires"))
