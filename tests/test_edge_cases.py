@@ -6,11 +6,13 @@ from __future__ import annotations
 
 import csv
 import io
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from comptoir.operators import cleaning, customers, growth, revenue
+from comptoir.sources import tables
 from comptoir.sources.tables import CLIENT_FIELDS, PURCHASE_FIELDS
 
 # Made-up customer file: repeated ids, a shared address, missing keys, a
@@ -178,3 +180,14 @@ def test_strict_cleaning_fails_on_unreadable_values(spark, lines):
     with pytest.raises(PySparkException):
         cleaning.silver_achats(clean.unionByName(bad), strict=True).collect()
     assert cleaning.silver_achats(clean.unionByName(bad)).count() == 10
+
+
+def test_large_purchase_tables_are_dealt_out_by_size(spark, monkeypatch, tmp_path):
+    rows = [("x", "1", "2024-01-01", "3.5", "p", "achats/a.csv", i // 2, datetime(2024, 2, 1)) for i in range(400)]
+    spark.createDataFrame(rows, "id_client string, id_achat string, date_achat string, montant string, produit string, "
+                          "src_file string, src_line long, landed_at timestamp_ntz").write.parquet(f"{tmp_path}/achats_csv.parquet")
+    monkeypatch.setattr(tables, "DEAL_FROM", 1, raising=False)
+    monkeypatch.setattr(tables, "DEAL_BYTES", 64, raising=False)
+    clean = cleaning.silver_achats(tables.purchase_lines(spark, str(tmp_path)))
+    tasks = clean.select(F.spark_partition_id()).distinct().count()
+    assert clean.count() == 200 and tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
