@@ -153,8 +153,11 @@ class _PurchaseState(_State):
         """Store the clean lines of a batch that no recorded batch holds, and
         return them as stored.  A line that landed several times within the
         batch keeps its earliest landing time."""
-        first = F.min("landed_at").over(Window.partitionBy(*cleaning.LINE_KEY))
-        clean = cleaning.silver_achats(with_landing(batch_lines).withColumn("landed_at", first), keep=("landed_at",))
+        # Copies of a line differ in their landing time only, so one grouped minimum finds line and time.
+        parsed = cleaning.typed_purchases(with_landing(batch_lines), keep=("landed_at",))
+        rest = [c for c in parsed.columns if c not in (*cleaning.LINE_KEY, "landed_at")]
+        clean = (parsed.groupBy(*cleaning.LINE_KEY).agg(F.min(F.struct("landed_at", *rest)).alias("_first"))
+                 .select(*cleaning.LINE_KEY, "_first.*"))
         files = self.spark.read.schema(SEEN_FILE).parquet(self.write(
             batch_lines.select("src_file", _bucket(F.col("src_file")).alias("bucket")).distinct().coalesce(1), "files", seq, attempt))
         again = files.join(self.recorded("files", SEEN_FILE), ["src_file", "bucket"], "left_semi")
