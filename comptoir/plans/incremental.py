@@ -54,6 +54,8 @@ from comptoir.sources.tables import CLIENT_FIELDS
 # customer id and of source file, so a batch reads only the buckets it touches.
 # A bucket can hold many files: their number does not limit how many tasks write.
 HISTORY_BUCKETS = 64
+# The lines of a file are merged in runs of this many, so that a large file takes several tasks.
+RUN_LINES = 1 << 18
 
 LEDGER_SCHEMA = StructType([StructField("batch_key", StringType())])
 STORED_LINE = ("src_file string, src_line long, id_achat long, id_client long, date_achat date, "
@@ -153,22 +155,23 @@ class _PurchaseState(_State):
         """Store the clean lines of a batch that no recorded batch holds, and
         return them as stored.  A line that landed several times within the
         batch keeps its earliest landing time."""
-        # Copies of a line differ in their landing time only, so one grouped minimum finds line and time.
-        parsed = cleaning.typed_purchases(with_landing(batch_lines), keep=("landed_at",))
-        rest = [c for c in parsed.columns if c not in (*cleaning.LINE_KEY, "landed_at")]
-        clean = (parsed.groupBy(*cleaning.LINE_KEY).agg(F.min(F.struct("landed_at", *rest)).alias("_first"))
-                 .select(*cleaning.LINE_KEY, "_first.*"))
         files = self.spark.read.schema(SEEN_FILE).parquet(self.write(
             batch_lines.select("src_file", _bucket(F.col("src_file")).alias("bucket")).distinct().coalesce(1), "files", seq, attempt))
         again = files.join(self.recorded("files", SEEN_FILE), ["src_file", "bucket"], "left_semi")
         # At most HISTORY_BUCKETS numbers reach the driver; none, if all files are new.
         touched = [r.bucket for r in again.select("bucket").distinct().collect()]
-        new = clean
+        lines = cleaning.typed_purchases(with_landing(batch_lines), keep=("landed_at",)).withColumn("_new", F.lit(True))
         if touched:
-            stored = self.recorded("lines", STORED_LINE).where(F.col("bucket").isin(touched))
-            new = clean.join(stored.select(*cleaning.LINE_KEY), list(cleaning.LINE_KEY), "left_anti")
-        path = self.write(new.withColumn("bucket", _bucket(F.col("src_file"))).repartition("src_file"),
-                          "lines", seq, attempt, partition_by=["bucket"])
+            # Of the stored lines only those of files that land again take part, and only their places.
+            stored = self.recorded("lines", STORED_LINE).where(F.col("bucket").isin(touched)).join(again, ["src_file", "bucket"], "left_semi")
+            lines = lines.unionByName(stored.select(*cleaning.LINE_KEY, F.lit(False).alias("_new")), allowMissingColumns=True)
+        # Dealt out by runs of a file's lines, as they are stored, all copies of a line are together:
+        # one shuffle and one sort find the first.  Copies differ in their landing time only.
+        rest = [c for c in lines.columns if c not in (*cleaning.LINE_KEY, "_new", "landed_at")]
+        new = (lines.withColumn("_run", F.floor(F.col("src_line") / RUN_LINES)).repartition("src_file", "_run")
+               .groupBy("src_file", "_run", "src_line").agg(F.min(F.struct("_new", "landed_at", *rest)).alias("_first"))
+               .where(F.col("_first._new")).select(*cleaning.LINE_KEY, "_first.*").drop("_new"))
+        path = self.write(new.withColumn("bucket", _bucket(F.col("src_file"))), "lines", seq, attempt, partition_by=["bucket"])
         return self.spark.read.schema(STORED_LINE).parquet(path)
 
 
