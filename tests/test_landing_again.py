@@ -9,11 +9,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import parse_date_lenient
+from comptoir.operators.cleaning import purchase_line_table
 from comptoir.operators.components import connected_components
 from comptoir.operators.quality import amount_outliers
 from comptoir.plans import kpis
 from comptoir.plans.incremental import IncrementalPurchases
 from comptoir.session import new_run_dir
+from comptoir.sources.tables import PURCHASE_FIELDS
 from comptoir.streaming import purchases
 
 LINES = ("id_achat string, id_client string, date_achat string, montant string, produit string, "
@@ -33,6 +35,14 @@ def test_file_cut_short_lands_again_whole(spark):
     assert sorted(r.src_line for r in table.table().collect()) == [2, 3, 4, 5, 6]
 
 
+def test_cleaned_lines_carry_text_only_of_unreadable_dates(spark):
+    lines = [purchase(1), ("2", "7", "2024-02-30", "5.00", "Tasse", "achats/a.csv", 3)]
+    table = purchase_line_table(spark.createDataFrame(lines, LINES))
+    assert set(table.columns) == {"src_file", "src_line", *PURCHASE_FIELDS, "reason", "unreadable_date"}
+    found = {r.src_line: (r.id_achat, r.reason, r.unreadable_date) for r in table.collect()}
+    assert found == {2: (1, None, None), 3: (2, "bad_date", "2024-02-30")}
+
+
 def test_amount_on_the_limit_is_no_outlier(spark):
     # Quartiles 10.10 and 20.20: the limits are -20.20 and 50.50.
     amounts = ["10.10"] * 4 + ["20.20"] * 4 + ["-20.20", "50.50", "-20.21", "50.51"]
