@@ -43,7 +43,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from comptoir.functions.dates import period_label
 from comptoir.operators import cleaning
@@ -57,9 +56,7 @@ HISTORY_BUCKETS = 64
 # The lines of a file are merged in runs of this many, so that a large file takes several tasks.
 RUN_LINES = 1 << 18
 
-LEDGER_SCHEMA = StructType([StructField("batch_key", StringType())])
-STORED_LINE = ("src_file string, src_line long, id_achat long, id_client long, date_achat date, "
-               "montant decimal(18,2), produit string, landed_at timestamp_ntz, bucket int")
+FIELDS = {"id_achat": "long", "id_client": "long", "date_achat": "date", "montant": "decimal(18,2)", "produit": "string"}
 SEEN_FILE = "src_file string, bucket int"
 CUSTOMER_DAY = "date_achat date, id_client long, landed_at timestamp_ntz, _ca decimal(28,2), _n long, bucket int"
 
@@ -87,17 +84,19 @@ class BatchLedger:
 
     def table(self) -> DataFrame:
         """(``batch_key``, ``batch_seq``, ``attempt``) of every recorded batch."""
-        schema = "batch_key string, batch_seq int, attempt string"
         if not has_finished_write(self.spark, f"{self.path}/*/*"):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+            return self.spark.range(0).select(F.lit("").alias("batch_key"), F.lit(0).alias("batch_seq"), F.lit("").alias("attempt"))
+        return self.spark.read.schema("batch_key string, batch_seq int, attempt string").parquet(self.path)
 
     def entries(self) -> dict[str, tuple[int, str]]:
         """batch key -> (sequence number, attempt id) of every recorded batch."""
+        if not has_finished_write(self.spark, f"{self.path}/*/*"):
+            return {}
         return {r.batch_key: (r.batch_seq, r.attempt) for r in self.table().collect()}
 
     def record(self, seq: int, keys: list[str], attempt: str) -> None:
-        rows = self.spark.createDataFrame([(key,) for key in keys], LEDGER_SCHEMA)
+        # Made from a literal, so that a merge starts no Python workers.
+        rows = self.spark.range(1).select(F.explode(F.lit(keys)).alias("batch_key"))
         rows.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.path}/batch_seq={seq}/attempt={attempt}")
 
@@ -149,30 +148,39 @@ class _State:
 
 
 class _PurchaseState(_State):
-    """State that takes every landed purchase line once."""
+    """State that takes every landed purchase line once, and keeps ``fields`` of it."""
+
+    fields = FIELDS
+
+    @property
+    def stored_line(self) -> str:
+        """The schema of a stored line."""
+        fields = "".join(f"{name} {kind}, " for name, kind in self.fields.items())
+        return f"src_file string, src_line long, {fields}landed_at timestamp_ntz, bucket int"
 
     def add_lines(self, batch_lines: DataFrame, seq: int, attempt: str) -> DataFrame:
         """Store the clean lines of a batch that no recorded batch holds, and
         return them as stored.  A line that landed several times within the
         batch keeps its earliest landing time."""
         files = self.spark.read.schema(SEEN_FILE).parquet(self.write(
-            batch_lines.select("src_file", _bucket(F.col("src_file")).alias("bucket")).distinct().coalesce(1), "files", seq, attempt))
+            batch_lines.select("src_file").distinct().withColumn("bucket", _bucket(F.col("src_file"))).coalesce(1),
+            "files", seq, attempt))
         again = files.join(self.recorded("files", SEEN_FILE), ["src_file", "bucket"], "left_semi")
         # At most HISTORY_BUCKETS numbers reach the driver; none, if all files are new.
         touched = [r.bucket for r in again.select("bucket").distinct().collect()]
-        lines = cleaning.typed_purchases(with_landing(batch_lines), keep=("landed_at",)).withColumn("_new", F.lit(True))
+        lines = cleaning.typed_purchases(with_landing(batch_lines), keep=("landed_at",)).select(
+            *cleaning.LINE_KEY, *self.fields, "landed_at", F.lit(True).alias("_new"))
         if touched:
             # Of the stored lines only those of files that land again take part, and only their places.
-            stored = self.recorded("lines", STORED_LINE).where(F.col("bucket").isin(touched)).join(again, ["src_file", "bucket"], "left_semi")
+            stored = self.recorded("lines", self.stored_line).where(F.col("bucket").isin(touched)).join(again, ["src_file", "bucket"], "left_semi")
             lines = lines.unionByName(stored.select(*cleaning.LINE_KEY, F.lit(False).alias("_new")), allowMissingColumns=True)
         # Dealt out by runs of a file's lines, as they are stored, all copies of a line are together:
         # one shuffle and one sort find the first.  Copies differ in their landing time only.
-        rest = [c for c in lines.columns if c not in (*cleaning.LINE_KEY, "_new", "landed_at")]
         new = (lines.withColumn("_run", F.floor(F.col("src_line") / RUN_LINES)).repartition("src_file", "_run")
-               .groupBy("src_file", "_run", "src_line").agg(F.min(F.struct("_new", "landed_at", *rest)).alias("_first"))
+               .groupBy("src_file", "_run", "src_line").agg(F.min(F.struct("_new", "landed_at", *self.fields)).alias("_first"))
                .where(F.col("_first._new")).select(*cleaning.LINE_KEY, "_first.*").drop("_new"))
         path = self.write(new.withColumn("bucket", _bucket(F.col("src_file"))), "lines", seq, attempt, partition_by=["bucket"])
-        return self.spark.read.schema(STORED_LINE).parquet(path)
+        return self.spark.read.schema(self.stored_line).parquet(path)
 
 
 class IncrementalPurchases(_PurchaseState):
@@ -199,7 +207,7 @@ class IncrementalPurchases(_PurchaseState):
 
     def table(self, until: datetime | None = None) -> DataFrame:
         """The silver purchase table as of the last applied batch, or after the landing ``until``."""
-        lines = self.recorded("lines", STORED_LINE)
+        lines = self.recorded("lines", self.stored_line)
         if until is not None:
             lines = lines.where(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
         return lines.select(*cleaning.SILVER_ACHATS_COLUMNS)
@@ -207,11 +215,15 @@ class IncrementalPurchases(_PurchaseState):
 
 class IncrementalTotals(_PurchaseState):
     """Totals over clean purchase lines.  ``partial`` aggregates the new lines
-    of a batch; its results are stored side by side for readers to merge."""
+    of a batch; its results are stored side by side for readers to merge.
+
+    Of each line only its place, its landing time and the ``fields`` that ``partial``
+    needs are sorted and stored (all, if none are named)."""
 
-    def __init__(self, spark: SparkSession, root: str, partial: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, partial: Callable[[DataFrame], DataFrame],
+                 fields: tuple[str, ...] = tuple(FIELDS)):
         super().__init__(spark, root)
-        self.partial = partial
+        self.partial, self.fields = partial, {name: FIELDS[name] for name in fields}
 
     def apply(self, batch_lines: DataFrame, batch_key: str) -> bool:
         """Add one batch of landed purchase lines; False if already applied."""
@@ -225,7 +237,7 @@ class IncrementalTotals(_PurchaseState):
 
     def partials(self) -> DataFrame:
         """The partial aggregates of all applied batches."""
-        empty = self.partial(self.spark.createDataFrame([], STORED_LINE))
+        empty = self.partial(self.spark.createDataFrame([], self.stored_line))
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in empty.schema)
         return self.recorded("partials", schema)
 

@@ -79,7 +79,7 @@ def run_distribution_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     """One-row purchase summary: count, total, min and max amount."""
     state = IncrementalTotals(spark, out_dir, lambda lines: lines.agg(
         F.count(F.lit(1)).alias("n"), F.sum("montant").alias("total"),
-        F.min("montant").alias("low"), F.max("montant").alias("high")))
+        F.min("montant").alias("low"), F.max("montant").alias("high")), ("montant",))
     merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
     return state.partials().agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("total_ventes"),

@@ -13,7 +13,7 @@ from comptoir.operators.cleaning import purchase_line_table
 from comptoir.operators.components import connected_components
 from comptoir.operators.quality import amount_outliers
 from comptoir.plans import kpis
-from comptoir.plans.incremental import IncrementalPurchases
+from comptoir.plans.incremental import IncrementalPurchases, IncrementalTotals
 from comptoir.session import new_run_dir
 from comptoir.sources.tables import PURCHASE_FIELDS
 from comptoir.streaming import purchases
@@ -35,6 +35,16 @@ def test_file_cut_short_lands_again_whole(spark):
     assert sorted(r.src_line for r in table.table().collect()) == [2, 3, 4, 5, 6]
 
 
+def test_totals_store_only_the_fields_they_need(spark):
+    folder = new_run_dir(spark, "narrow-totals")
+    totals = IncrementalTotals(spark, folder, lambda lines: lines.agg(F.sum("montant").alias("total")), ("montant",))
+    assert totals.apply(spark.createDataFrame([purchase(1), purchase(2)], LINES), "first")
+    assert totals.apply(spark.createDataFrame([purchase(2), purchase(2), purchase(3)], LINES), "again")
+    assert totals.partials().agg(F.sum("total")).first()[0] == Decimal("15.00")
+    stored = set(spark.read.parquet(f"{folder}/lines").columns)
+    assert stored == {"src_file", "src_line", "montant", "landed_at", "bucket", "batch_seq", "attempt"}
+
+
 def test_cleaned_lines_carry_text_only_of_unreadable_dates(spark):
     lines = [purchase(1), ("2", "7", "2024-02-30", "5.00", "Tasse", "achats/a.csv", 3)]
     table = purchase_line_table(spark.createDataFrame(lines, LINES))
