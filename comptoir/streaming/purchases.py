@@ -66,7 +66,7 @@ def run_revenue_day_country_stream(spark: SparkSession, landing_dir: str, client
         dated = lines.where(F.col("date_achat").isNotNull() & F.col("id_client").isNotNull())
         return dated.groupBy("date_achat", "id_client").agg(F.sum("montant").alias("total"))
 
-    state = IncrementalTotals(spark, out_dir, per_customer_day)
+    state = IncrementalTotals(spark, out_dir, per_customer_day, ("id_client", "date_achat", "montant"))
     merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
     days = state.partials().groupBy("date_achat", "id_client").agg(F.sum("total").alias("total"))
     return (days.join(clients.where(F.col("pays").isNotNull()).select("id_client", "pays"), "id_client")
