@@ -95,7 +95,7 @@ def run_late_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str, c
     state = IncrementalTotals(spark, out_dir, lambda lines: lines.groupBy(
         F.to_date("landed_at").alias("jour_arrivee")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(delay > LATE_AFTER_DAYS, True)).alias("late"),
-        F.max(delay).alias("longest")))
+        F.max(delay).alias("longest")), ("date_achat",))
     merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
     return state.partials().groupBy("jour_arrivee").agg(
         F.sum("n").alias("nb_lignes"), F.sum("late").alias("nb_tardives"), F.max("longest").alias("retard_max"))
