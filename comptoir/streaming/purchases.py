@@ -112,7 +112,8 @@ def run_monthly_on_time_stream(spark: SparkSession, landing_dir: str, out_dir: s
     on_time = F.col("landed_at") < F.add_months(month, 2).cast("timestamp_ntz")
     state = IncrementalTotals(spark, out_dir, lambda lines: lines.where(F.col("date_achat").isNotNull())
                               .groupBy(month.alias("month")).agg(
-        F.sum(F.when(on_time, F.col("montant"))).alias("total"), F.count(F.when(~on_time, True)).alias("late")))
+        F.sum(F.when(on_time, F.col("montant"))).alias("total"), F.count(F.when(~on_time, True)).alias("late")),
+        ("date_achat", "montant"))
     merge_landed(spark, landing_dir, state, checkpoint, files_per_batch)
     return (state.partials().groupBy("month")
             .agg(_exact_total("total").alias("chiffre_affaires"), F.sum("late").alias("nb_tardives"))
