@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
+# Purchase and customer lines take much less space with it than with Spark's default.
+PARQUET_OPTIONS = {"compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def write_noted(df: DataFrame, base: str, notes: DataFrame) -> str:
     a version never shows without its notes."""
     path = new_version_path(base)
     notes.coalesce(1).write.mode("errorifexists").parquet(f"{notes_path(base)}/{VERSION_PREFIX}{version_name(path)}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(path)
     return path
 
 
@@ -117,7 +119,8 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet",
     """Write ``df`` as a new version of the table at ``base``; returns its path."""
     path = new_version_path(base)
     # The folder is new; data sources of one's own know no other mode for that.
-    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    given = {**(PARQUET_OPTIONS if fmt == "parquet" else {}), **(options or {})}
+    writer = df.write.mode("append").format(fmt).options(**given)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
 from comptoir.functions.dates import parse_date_lenient
@@ -14,6 +16,7 @@ from comptoir.operators.components import connected_components
 from comptoir.operators.quality import amount_outliers
 from comptoir.plans import kpis
 from comptoir.plans.incremental import IncrementalPurchases, IncrementalTotals
+from comptoir.plans.warehouse import write_noted, write_version
 from comptoir.session import new_run_dir
 from comptoir.sources.tables import PURCHASE_FIELDS
 from comptoir.streaming import purchases
@@ -53,6 +56,14 @@ def test_cleaned_lines_carry_text_only_of_unreadable_dates(spark):
     assert found == {2: (1, None, None), 3: (2, "bad_date", "2024-02-30")}
 
 
+def test_warehouse_tables_are_stored_compactly(spark):
+    base = new_run_dir(spark, "compact")
+    rows = spark.range(10)
+    for path in (write_version(rows, base), write_noted(rows, base, rows)):
+        [file, *_] = Path(path.removeprefix("file:")).glob("*.parquet")
+        assert ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_amount_on_the_limit_is_no_outlier(spark):
     # Quartiles 10.10 and 20.20: the limits are -20.20 and 50.50.
     amounts = ["10.10"] * 4 + ["20.20"] * 4 + ["-20.20", "50.50", "-20.21", "50.51"]
